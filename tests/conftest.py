@@ -56,7 +56,7 @@ def duck(base: str):
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else (0.0 if abs(v) < 1e-9 else float(f"{v:.9g}"))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
