@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same, rows_of
+from compare import assert_same, rows_of
 from tidewater.operators import ml
 from tidewater.plans import classification as c
 

@@ -6,7 +6,7 @@ from email.header import decode_header, make_header
 
 import pytest
 
-from conftest import assert_same, rows_of
+from compare import assert_same, rows_of
 from tidewater.functions.geo import decode_polyline, encode_polyline
 from tidewater.plans import crm, routes, shops
 
@@ -81,7 +81,7 @@ def test_route_vertices_match_python_and_endpoints(spark, base):
         pts = decode_polyline(geom)
         want += [(r.route_id, i, a, b) for i, (a, b) in enumerate(pts)]
         assert abs(pts[0][0] - r.origin_lat) <= 1.1e-5 and abs(pts[-1][1] - r.dest_lon) <= 1.1e-5
-    from conftest import _sorted
+    from compare import _sorted
     assert got == _sorted(want)
     swapped = {r.route_id: r.path for r in routes.swap_coordinates(spark, base).collect()}
     for rid, seq, lat, lon in want:

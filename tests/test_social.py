@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same, rows_of
+from compare import assert_same, rows_of
 from tidewater.plans import social as S
 
 CASES = [
@@ -26,7 +26,7 @@ def test_social_jobs_on_odd_rows(spark, odd_base, name, sql):
 
 
 def test_daily_posters_within_two_percent(spark, base):
-    from conftest import sql_rows
+    from compare import sql_rows
     exact = {r[0]: (r[1], r[2]) for r in sql_rows(
         base, "SELECT CAST(posted_at AS DATE), count(DISTINCT author_id), count(DISTINCT post_id) FROM posts GROUP BY 1")}
     got = {r.day: r for r in S.daily_posters_approx(spark, base).collect()}

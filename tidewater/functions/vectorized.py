@@ -21,4 +21,9 @@ def vectorized(fn: Callable, return_type: T.DataType | str, n_args: int = 1):
          for i in range(n_args)], return_annotation=pd.Series)
     wrapper.__annotations__ = params
     wrapper.__name__ = getattr(fn, "__name__", "vectorized")
+    from pyspark.sql import SparkSession
+    from tidewater.session import ship_package
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     return F.pandas_udf(wrapper, return_type)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tidewater.functions.text import image_formula as _image_formula
 from tidewater.operators import html as H
 from tidewater.operators.ordering import number_rows
-from tidewater.session import work_path
+from tidewater.session import ship_package, work_path
 from tidewater.sources.tables import ROOM_COLUMNS, read_table, stored_order, table_path
 
 SITE_ORIGIN = "https://rent.example.jp"
@@ -96,6 +96,7 @@ def extract_rooms(pages: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
                     rows.append({"page_id": page_id, "error": f"{type(exc).__name__}: {exc}"})
             yield pd.DataFrame(rows, columns=EXTRACT_SCHEMA.fieldNames())
 
+    ship_package(pages.sparkSession)
     return pages.select("page_id", "html").mapInPandas(run, EXTRACT_SCHEMA)
 
 
@@ -114,6 +115,7 @@ def extract_links(pages: DataFrame, cls: str = LINK_CLASS) -> DataFrame:
                     for i, href in enumerate(links_of_page(html, cls))]
             yield pd.DataFrame(rows, columns=["page_id", "position", "href"])
 
+    ship_package(pages.sparkSession)
     return pages.select("page_id", "html").mapInPandas(run, schema)
 
 

@@ -75,3 +75,29 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
     os.makedirs(fallback, exist_ok=True)
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    The package is zipped on the driver and added with ``addPyFile``, which
+    distributes it to every executor, so jobs that run pandas batches work
+    whether or not the package is installed on the cluster.
+    """
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_tidewater_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="tidewater-pkg-")
+    archive = os.path.join(folder, "tidewater.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.join("tidewater", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(archive)
+    sc._tidewater_shipped = True

@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import ship_package
+
 
 def binary_scan(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """(path, length, content) of the files directly in ``folder`` matching ``glob``."""
@@ -64,6 +66,7 @@ def write_files(df: DataFrame, folder: str, name_col: str, data_col: str) -> Dat
                     out.append((name, target, f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(out, columns=["name", "path", "error"])
 
+    ship_package(df.sparkSession)
     return df.select(name_col, data_col).mapInPandas(run, schema)
 
 
