@@ -58,10 +58,10 @@ def test_scaler_roundtrip_and_constant_feature(spark):
     assert all(g == pytest.approx(w) for g, w in zip(got, [[1.0, 5.0], [3.0, 5.0], [5.0, 5.0]]))
 
 
-def test_wide_model_batches_agree_with_expressions(spark, base):
+def test_wide_model_arrays_agree_with_expressions(spark, base):
     frame, dim = c.embedding_frame(spark, base)
     model = ml.fit_gaussian_nb(frame, dim)
-    wide = rows_of(ml._predict_nb_batches(frame, model, "features", "p").select("vec_id", "p"))
+    wide = rows_of(ml._predict_nb_arrays(frame, model, "features", "p").select("vec_id", "p"))
     narrow_model = ml.GaussianNB(model.labels, model.priors, model.means, model.variances)
     import tidewater.operators.ml as m
     old = m.EXPRESSION_TERMS

@@ -16,10 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.vectorized import vectorized
-
 MAX_MODEL_CELLS = 1_000_000  # classes x features collected to build scoring expressions
 _BUCKET_HEX = 4             # hash hex digits per refinement pass (65,536 buckets)
+_SMALL_BUCKET = 10_000      # a boundary bucket this small is ordered directly
 
 
 def split_hash(key: Column, seed: int) -> Column:
@@ -64,9 +63,12 @@ def assign_test_set(df: DataFrame, key: str, share: float, seed: int,
         return df.withColumn(flag, F.lit(True))
     b1, r1 = _locate(counts, k)
     inner = hashed.filter(F.substring("_h", 1, _BUCKET_HEX) == b1)
-    b2, r2 = _locate(_bucket_counts(inner, F.substring("_h", 1, 2 * _BUCKET_HEX)), r1)
-    edge = (inner.filter(F.substring("_h", 1, 2 * _BUCKET_HEX) == b2)
-            .orderBy("_h", "_k").limit(r2).collect())[-1]
+    if dict(counts)[b1] <= _SMALL_BUCKET:
+        edge = inner.orderBy("_h", "_k").limit(r1).collect()[-1]
+    else:
+        b2, r2 = _locate(_bucket_counts(inner, F.substring("_h", 1, 2 * _BUCKET_HEX)), r1)
+        edge = (inner.filter(F.substring("_h", 1, 2 * _BUCKET_HEX) == b2)
+                .orderBy("_h", "_k").limit(r2).collect())[-1]
     th, tk = edge["_h"], edge["_k"]
     return df.withColumn(flag, (h < F.lit(th)) | ((h == F.lit(th)) & (F.col(key) <= F.lit(tk))))
 
@@ -121,30 +123,98 @@ class GaussianNB:
                 yield (label, name, self.priors[c], self.means[c][i], self.variances[c][i])
 
 
-def fit_gaussian_nb(df: DataFrame, dim: int, label: str = "label", features: str = "features",
-                    smoothing: float = 1e-9) -> GaussianNB:
-    """Priors ``n_c / n``; per class population mean and variance of each
-    feature plus ``smoothing`` times the largest whole-set feature variance.
-
-    Two grouped aggregations over the training rows: one per class, one over
-    all rows for the smoothing term.
-    """
-    per_class = []
+@dataclass(frozen=True)
+class ClassStats:
+    """Per (label, part) row counts and population mean and variance of each feature."""
+    rows: tuple  # (label, part, n, means tuple, variances tuple)
+    dim: int
+
+    def part(self, part) -> list[tuple]:
+        return sorted((r for r in self.rows if r[1] == part), key=lambda r: r[0])
+
+    def labels(self) -> list:
+        return sorted({r[0] for r in self.rows})
+
+
+def class_stats(df: DataFrame, dim: int, label: str = "label", part: Column | None = None,
+                features: str = "features") -> ClassStats:
+    """One grouped aggregation: count, mean and population variance of every
+    feature per label (and per ``part``, e.g. the test flag)."""
+    keys = [F.col(label).alias("_label"), (part if part is not None else F.lit(False)).alias("_part")]
+    if dim > WIDE_FEATURES:
+        return _class_stats_vector(df, dim, keys, features)
+    aggs = [F.count(F.lit(1)).alias("_n")]
     for i in range(dim):
         x = F.col(features)[i]
-        per_class += [F.avg(x).alias(f"m{i}"), F.var_pop(x).alias(f"v{i}")]
-    by_class = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"), *per_class).collect()
-    if len(by_class) * dim > MAX_MODEL_CELLS:
+        aggs += [F.avg(x).alias(f"m{i}"), F.var_pop(x).alias(f"v{i}")]
+    grouped = df.groupBy(*keys).agg(*aggs).collect()
+    if len(grouped) * dim > MAX_MODEL_CELLS:
+        raise ValueError("model too large to score as expressions")
+    rows = tuple((r["_label"], r["_part"], r["_n"], tuple(float(r[f"m{i}"]) for i in range(dim)),
+                  tuple(float(r[f"v{i}"]) for i in range(dim))) for r in grouped)
+    return ClassStats(rows, dim)
+
+
+WIDE_FEATURES = 8  # above this many features, summarise vectors instead of one aggregate per feature
+
+
+def _class_stats_vector(df: DataFrame, dim: int, keys: list[Column], features: str) -> ClassStats:
+    """Per-group count, mean and population variance with MLlib's vector summarizer:
+    one aggregate per group however wide the vectors are."""
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(F.col(features)))
+    grouped = df.groupBy(*keys).agg(summary.alias("s")).select(
+        "_label", "_part", F.col("s.count").alias("_n"), vector_to_array(F.col("s.mean")).alias("m"),
+        vector_to_array(F.col("s.variance")).alias("v")).collect()
+    if len(grouped) * dim > MAX_MODEL_CELLS:
         raise ValueError("model too large to score as expressions")
-    overall = df.agg(*[F.var_pop(F.col(features)[i]).alias(f"v{i}") for i in range(dim)]).collect()[0]
-    eps = smoothing * max(float(overall[f"v{i}"] or 0.0) for i in range(dim))
-    by_class.sort(key=lambda r: r[label])
-    total = sum(r["_n"] for r in by_class)
+    rows = []
+    for r in grouped:
+        n = r["_n"]
+        # the summarizer reports the sample variance; scale to the population variance
+        rows.append((r["_label"], r["_part"], n, tuple(float(x) for x in r["m"]),
+                     tuple(float(x) * (n - 1) / n for x in r["v"])))
+    return ClassStats(tuple(rows), dim)
+
+
+def pooled(groups: list[tuple], dim: int) -> tuple[int, list[float], list[float]]:
+    """Row count, mean and population variance over the union of groups."""
+    n = sum(g[2] for g in groups)
+    means = [sum(g[2] * g[3][i] for g in groups) / n for i in range(dim)]
+    variances = [max(0.0, sum(g[2] * (g[4][i] + (g[3][i] - means[i]) ** 2) for g in groups) / n)
+                 for i in range(dim)]
+    return n, means, variances
+
+
+def scaler_from_stats(groups: list[tuple], dim: int) -> Scaler:
+    _, means, variances = pooled(groups, dim)
+    return Scaler(tuple(means), tuple(math.sqrt(v) if v > 0 else 1.0 for v in variances))
+
+
+def nb_from_stats(groups: list[tuple], dim: int, scaler: Scaler | None = None,
+                  smoothing: float = 1e-9) -> GaussianNB:
+    """Gaussian naive Bayes from per-class statistics, optionally in scaled units
+    (``(x - mean) / sd`` maps a class mean and variance exactly)."""
+    n, _, variances = pooled(groups, dim)
+    mu = scaler.means if scaler else (0.0,) * dim
+    sd = scaler.sds if scaler else (1.0,) * dim
+    eps = smoothing * max(v / (s * s) for v, s in zip(variances, sd))
     return GaussianNB(
-        labels=tuple(r[label] for r in by_class),
-        priors=tuple(r["_n"] / total for r in by_class),
-        means=tuple(tuple(float(r[f"m{i}"]) for i in range(dim)) for r in by_class),
-        variances=tuple(tuple(float(r[f"v{i}"]) + eps for i in range(dim)) for r in by_class))
+        labels=tuple(g[0] for g in groups),
+        priors=tuple(g[2] / n for g in groups),
+        means=tuple(tuple((g[3][i] - mu[i]) / sd[i] for i in range(dim)) for g in groups),
+        variances=tuple(tuple(g[4][i] / (sd[i] * sd[i]) + eps for i in range(dim)) for g in groups))
+
+
+def fit_gaussian_nb(df: DataFrame, dim: int, label: str = "label", features: str = "features",
+                    smoothing: float = 1e-9) -> GaussianNB:
+    """Priors ``n_c / n``; per class population mean and variance of each
+    feature plus ``smoothing`` times the largest whole-set feature variance,
+    all from one grouped aggregation."""
+    stats = class_stats(df, dim, label, features=features)
+    return nb_from_stats(stats.part(False), dim, smoothing=smoothing)
 
 
 def nb_scores(model: GaussianNB, features: str = "features") -> list[Column]:
@@ -162,7 +232,7 @@ def nb_scores(model: GaussianNB, features: str = "features") -> list[Column]:
     return scores
 
 
-EXPRESSION_TERMS = 64  # above classes x features terms, score in Arrow batches instead
+EXPRESSION_TERMS = 64  # above this many classes x features terms, fold over arrays instead
 
 
 def predict_nb(df: DataFrame, model: GaussianNB, features: str = "features",
@@ -171,10 +241,10 @@ def predict_nb(df: DataFrame, model: GaussianNB, features: str = "features",
 
     Small models become literal column expressions (whole-stage codegen);
     wide ones (many classes x features) would overflow the generated method,
-    so they are scored with numpy over Arrow batches.
+    so they are scored by folding over the feature array instead.
     """
     if len(model.labels) * len(model.means[0]) > EXPRESSION_TERMS:
-        return _predict_nb_batches(df, model, features, out)
+        return _predict_nb_arrays(df, model, features, out)
     best = F.greatest(*[F.struct(s.alias("s"), F.lit(-c).alias("o"))
                         for c, s in enumerate(nb_scores(model, features))]) \
         if len(model.labels) > 1 else F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("o"))
@@ -182,23 +252,22 @@ def predict_nb(df: DataFrame, model: GaussianNB, features: str = "features",
     return df.withColumn(out, labels[-best["o"]])
 
 
-def _predict_nb_batches(df: DataFrame, model: GaussianNB, features: str, out: str) -> DataFrame:
-    import numpy as np
-    import pandas as pd
-
-    means = np.asarray(model.means, dtype=float)
-    variances = np.asarray(model.variances, dtype=float)
-    const = np.log(np.asarray(model.priors)) - 0.5 * np.log(2.0 * np.pi * variances).sum(axis=1)
-    labels = list(model.labels)
-    out_type = df.sparkSession.createDataFrame([(labels[0],)]).schema[0].dataType
-
-    def best_label(col):
-        x = np.stack(col.to_numpy()).astype(float)
-        quad = (((x[:, None, :] - means[None, :, :]) ** 2) / variances[None, :, :]).sum(axis=2)
-        idx = (const[None, :] - 0.5 * quad).argmax(axis=1)  # first maximum: smaller label wins ties
-        return pd.Series([labels[i] for i in idx])
-
-    return df.withColumn(out, vectorized(best_label, out_type)(F.col(features)))
+def _predict_nb_arrays(df: DataFrame, model: GaussianNB, features: str, out: str) -> DataFrame:
+    """Wide-model scoring inside the JVM: per class, the squared standardised
+    distance is folded over the feature array with higher-order functions
+    against literal arrays of that class's means and variances."""
+    f = F.col(features)
+    scored = []
+    for c in range(len(model.labels)):
+        const = math.log(model.priors[c]) - 0.5 * sum(math.log(2.0 * math.pi * v) for v in model.variances[c])
+        means = F.array(*[F.lit(float(m)) for m in model.means[c]])
+        variances = F.array(*[F.lit(float(v)) for v in model.variances[c]])
+        sq = F.zip_with(f, means, lambda x, m: (x - m) * (x - m))
+        quad = F.aggregate(F.zip_with(sq, variances, lambda a, v: a / v), F.lit(0.0), lambda acc, t: acc + t)
+        scored.append(F.struct((F.lit(const) - F.lit(0.5) * quad).alias("s"), F.lit(-c).alias("o")))
+    best = F.greatest(*scored) if len(scored) > 1 else scored[0]
+    labels = F.array(*[F.lit(x) for x in model.labels])
+    return df.withColumn(out, labels[-best["o"]])
 
 
 def confusion_counts(pred: DataFrame, classes: list, true: str = "true_label",

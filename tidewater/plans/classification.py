@@ -34,7 +34,8 @@ def flower_frame(spark: SparkSession, base: str) -> DataFrame:
 
 def embedding_frame(spark: SparkSession, base: str) -> tuple[DataFrame, int]:
     emb = read_table(spark, base, "embeddings")
-    dim = emb.select(F.max(F.size("embedding"))).collect()[0][0] or 0
+    first = emb.filter(F.col("embedding").isNotNull()).select(F.size("embedding")).first()
+    dim = first[0] if first else 0
     return emb.select("vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("features"),
                       "label"), dim
 
@@ -43,24 +44,30 @@ def evaluate_nb(df: DataFrame, key: str, dim: int, share: float, seed: int, out:
                 scaled: bool = True) -> tuple[DataFrame, dict]:
     """Split, scale with training statistics, fit, predict the test set and
     return the confusion matrix; parameters, predictions and accuracy are
-    stored under ``out`` when given."""
+    stored under ``out`` when given.
+
+    After the split, one grouped aggregation by (label, test flag) yields the
+    training scaler, the model (in scaled units) and every class present.
+    """
     flagged = ml.assign_test_set(df, key, share, seed)
-    train = flagged.filter(~F.col("is_test"))
+    stats = ml.class_stats(flagged, dim, part=F.col("is_test"))
+    train_groups = stats.part(False)
+    scaler = ml.scaler_from_stats(train_groups, dim) if scaled else None
+    model = ml.nb_from_stats(train_groups, dim, scaler)
     test = flagged.filter(F.col("is_test"))
-    scaler = ml.fit_scaler(train, dim)
     if scaled:
-        train, test = ml.scale(train, scaler), ml.scale(test, scaler)
-    model = ml.fit_gaussian_nb(train, dim)
+        test = ml.scale(test, scaler)
     pred = ml.predict_nb(test, model).select(key, F.col("label").alias("true_label"),
                                              "predicted_label")
-    classes = [r[0] for r in df.select("label").distinct().collect()] + list(model.labels)
+    classes = stats.labels() + list(model.labels)
     matrix = ml.confusion_counts(pred, classes)
     artifacts = {"scaler": scaler, "model": model}
     if out:
         spark = df.sparkSession
         pred.write.mode("overwrite").parquet(f"{out}/predictions")
-        spark.createDataFrame(scaler.rows(), "feature int, mean double, sd double") \
-            .write.mode("overwrite").parquet(f"{out}/scaler")
+        if scaler:
+            spark.createDataFrame(scaler.rows(), "feature int, mean double, sd double") \
+                .write.mode("overwrite").parquet(f"{out}/scaler")
         label_type = df.schema["label"].dataType.simpleString()
         spark.createDataFrame(list(model.rows([str(i) for i in range(dim)])),
                               f"label {label_type}, feature string, prior double, mean double, var double") \
@@ -100,8 +107,9 @@ def ad_purchase_decision_grid(spark: SparkSession, base: str, step_age: float =
     """
     flagged = ml.assign_test_set(ad_frame(spark, base), "user_id", 0.25, 0)
     train = flagged.filter(~F.col("is_test"))
-    scaler = ml.fit_scaler(train, 2)
-    model = ml.fit_gaussian_nb(ml.scale(train, scaler), 2)
+    groups = ml.class_stats(train, 2).part(False)
+    scaler = ml.scaler_from_stats(groups, 2)
+    model = ml.nb_from_stats(groups, 2, scaler)
     bounds = {r.feature: r for r in _padded_bounds(
         train.select(F.col("features")[0].alias("age"), F.col("features")[1].alias("salary")),
         {"age": 10.0, "salary": 1000.0}).collect()}
