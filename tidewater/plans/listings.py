@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tidewater.functions.text import image_formula as _image_formula
 from tidewater.operators import html as H
 from tidewater.operators.ordering import number_rows
-from tidewater.session import ship_package, work_path
+from tidewater.session import ship_package, spread, work_path
 from tidewater.sources.tables import ROOM_COLUMNS, read_table, stored_order, table_path
 
 SITE_ORIGIN = "https://rent.example.jp"
@@ -97,7 +97,7 @@ def extract_rooms(pages: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
             yield pd.DataFrame(rows, columns=EXTRACT_SCHEMA.fieldNames())
 
     ship_package(pages.sparkSession)
-    return pages.select("page_id", "html").mapInPandas(run, EXTRACT_SCHEMA)
+    return spread(pages.select("page_id", "html"), "page_id").mapInPandas(run, EXTRACT_SCHEMA)
 
 
 def links_of_page(html: str, cls: str = LINK_CLASS) -> list[str | None]:
@@ -116,7 +116,7 @@ def extract_links(pages: DataFrame, cls: str = LINK_CLASS) -> DataFrame:
             yield pd.DataFrame(rows, columns=["page_id", "position", "href"])
 
     ship_package(pages.sparkSession)
-    return pages.select("page_id", "html").mapInPandas(run, schema)
+    return spread(pages.select("page_id", "html"), "page_id").mapInPandas(run, schema)
 
 
 def ok_pages(spark: SparkSession, base: str) -> DataFrame:

@@ -101,3 +101,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("tidewater", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(archive)
     sc._tidewater_shipped = True
+
+
+def spread(df, *keys: str):
+    """Repartition ``df`` by ``keys`` when it has fewer partitions than the
+    cluster has cores.
+
+    Used before CPU-heavy per-row Python work (HTML parsing, file writing,
+    model calls): a table stored as a few large files would otherwise be
+    processed by a few tasks while the other cores wait.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import ship_package
+from tidewater.session import ship_package, spread
 
 
 def binary_scan(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
@@ -67,7 +67,7 @@ def write_files(df: DataFrame, folder: str, name_col: str, data_col: str) -> Dat
             yield pd.DataFrame(out, columns=["name", "path", "error"])
 
     ship_package(df.sparkSession)
-    return df.select(name_col, data_col).mapInPandas(run, schema)
+    return spread(df.select(name_col, data_col), name_col).mapInPandas(run, schema)
 
 
 def existing_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:

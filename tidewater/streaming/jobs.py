@@ -82,10 +82,12 @@ def ingest_listing_stream(spark: SparkSession, folder: str, out: str, glob: str
     """Extract rooms from newly fetched pages and append them to the dated history."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         pages = batch.filter(F.col("status") == 200).select("page_id", "html", "fetched_at")
-        extracted = listings.extract_rooms(pages)
         days = pages.select("page_id", F.date_format(F.to_date("fetched_at"), "yyyy/MM/dd").alias("updated_on"))
-        rooms = listings.stamp(extracted.filter(F.col("error").isNull()).join(days, "page_id"),
-                               F.col("updated_on"))
+        # Parse each page once: rooms and page errors are written together, then split.
+        staged = f"{out}/_extracted/batch={batch_id}"
+        listings.extract_rooms(pages).join(days, "page_id").write.mode("overwrite").parquet(staged)
+        extracted = batch.sparkSession.read.parquet(staged)
+        rooms = listings.stamp(extracted.filter(F.col("error").isNull()), F.col("updated_on"))
         _write_batch(rooms.withColumn("snapshot_date", F.to_date("updated_on", "yyyy/MM/dd")),
                      f"{out}/history", batch_id, ["snapshot_date"])
         _write_batch(extracted.filter(F.col("error").isNotNull()).select("page_id", "error"),
