@@ -86,3 +86,7 @@ def test_forest_beats_majority_class(spark, base, tmp_path):
     acc = sum(r.species == r.predicted_species for r in rows) / len(rows)
     majority = max(sum(r.species == s for r in rows) for s in {r.species for r in rows}) / len(rows)
     assert acc > majority + 0.2
+
+
+def test_embeddings_on_odd_rows(spark, odd_base):
+    assert_same(c.embeddings_nb_evaluation(spark, odd_base), odd_base, c.EMBEDDINGS_NB_EVALUATION_SQL)

@@ -33,11 +33,15 @@ def flower_frame(spark: SparkSession, base: str) -> DataFrame:
 
 
 def embedding_frame(spark: SparkSession, base: str) -> tuple[DataFrame, int]:
+    """Embeddings as (vec_id, features, label); rows without a vector of the common
+    length or without a label are not samples and are left out."""
     emb = read_table(spark, base, "embeddings")
     first = emb.filter(F.col("embedding").isNotNull()).select(F.size("embedding")).first()
     dim = first[0] if first else 0
-    return emb.select("vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("features"),
-                      "label"), dim
+    usable = emb.filter(F.col("label").isNotNull() & (F.size("embedding") == dim)
+                        & ~F.exists("embedding", lambda x: x.isNull()))
+    return usable.select("vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("features"),
+                         "label"), dim
 
 
 def evaluate_nb(df: DataFrame, key: str, dim: int, share: float, seed: int, out: str | None,
@@ -296,6 +300,7 @@ def nb_sql(table: str, key: str, features: str, label: str, *, split: tuple[floa
     ``split`` is (test share, seed) or None to train and predict on all rows;
     ``output`` is one of 'confusion', 'predict', 'align', 'accuracy', 'fit'.
     """
+    usable = f"WHERE {label} IS NOT NULL AND {features} IS NOT NULL"
     if split:
         share, seed = split
         test = f"""rn <= ceil({share} * n)"""
@@ -305,7 +310,7 @@ def nb_sql(table: str, key: str, features: str, label: str, *, split: tuple[floa
     train_filter = "NOT is_test" if split else "true"
     value = "(l.v - st.mu) / st.sd" if scaled else "l.v"
     sql = f"""
-WITH base AS (SELECT {key} AS k, {label} AS y, CAST({features} AS DOUBLE[]) AS x FROM {table}),
+WITH base AS (SELECT {key} AS k, {label} AS y, CAST({features} AS DOUBLE[]) AS x FROM {table} {usable}),
 r AS (SELECT *, {order} AS rn, count(*) OVER () AS n FROM base),
 s AS (SELECT k, y, x, {test} AS is_test FROM r),
 long AS (SELECT k, y, is_test, i, x[i] AS v FROM (SELECT *, unnest(range(1, len(x) + 1)) AS i FROM s)),
