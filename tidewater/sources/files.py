@@ -25,10 +25,13 @@ def binary_scan(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
 
 
 def text_scan(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """(path, text): each matching file read whole as UTF-8 text."""
-    df = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "false") \
-        .text(folder, wholetext=True)
-    return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
+    """(path, text): each matching file read whole as UTF-8 text.
+
+    Read through the binary-file source so an empty file is still a row
+    (with empty text); the whole-text reader would skip it.
+    """
+    files = binary_scan(spark, folder, glob)
+    return files.select("path", F.decode(F.col("content"), "UTF-8").alias("text"))
 
 
 def _filesystem(uri: str):
@@ -79,3 +82,43 @@ def existing_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFra
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], "name string")
         raise
+
+
+def bulk_write(df: DataFrame, make_writer, batch_size: int = 200) -> DataFrame:
+    """Hand rows to an external system in batches, one writer per partition.
+
+    ``make_writer()`` returns ``writer(records: list[dict]) -> None``.  Returns
+    (partition, batches, rows, error) per partition; a failing batch is
+    reported and the partition stops there.  Writers should upsert on a
+    stable key, because a re-run task sends its batches again.
+    """
+    import pandas as pd
+    schema = "partition int, batches int, rows long, error string"
+
+    def run(batches):
+        from pyspark import TaskContext
+        writer = make_writer()
+        pid = TaskContext.get().partitionId() if TaskContext.get() else 0
+        sent = rows = 0
+        error = None
+        pending: list[dict] = []
+        for pdf in batches:
+            for rec in pdf.to_dict("records"):
+                pending.append(rec)
+                if len(pending) >= batch_size and error is None:
+                    try:
+                        writer(pending)
+                        sent, rows = sent + 1, rows + len(pending)
+                    except Exception as exc:
+                        error = f"{type(exc).__name__}: {exc}"
+                    pending = []
+        if pending and error is None:
+            try:
+                writer(pending)
+                sent, rows = sent + 1, rows + len(pending)
+            except Exception as exc:
+                error = f"{type(exc).__name__}: {exc}"
+        yield pd.DataFrame([(pid, sent, rows, error)], columns=["partition", "batches", "rows", "error"])
+
+    ship_package(df.sparkSession)
+    return df.mapInPandas(run, schema)
