@@ -18,10 +18,32 @@ from tidewater.session import ship_package, spread
 
 
 def binary_scan(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """(path, length, content) of the files directly in ``folder`` matching ``glob``."""
+    """(path, length, content) of the files directly in ``folder`` matching ``glob``.
+
+    Spark's file sources plan no split for a zero-length file, so such files
+    are found from the file-system listing (metadata only, on the driver, as
+    Spark lists files anyway) and added with empty content.
+    """
     df = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-          .option("recursiveFileLookup", "false").load(folder))
-    return df.select("path", "length", "content")
+          .option("recursiveFileLookup", "false").load(folder)).select("path", "length", "content")
+    empty = _empty_files(spark, folder, glob)
+    if not empty:
+        return df
+    extra = spark.createDataFrame([(p, 0, bytearray()) for p in empty], "path string, length long, content binary")
+    return df.unionByName(extra)
+
+
+def _empty_files(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/" + glob)
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(pattern) or []
+    found = []
+    for st in statuses:
+        name = st.getPath().getName()
+        if st.isFile() and st.getLen() == 0 and not name.startswith((".", "_")):
+            found.append(st.getPath().toString())
+    return found
 
 
 def text_scan(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
