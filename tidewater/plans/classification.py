@@ -233,7 +233,7 @@ def one_hot_encode(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- random forest -------------------------------------------------------
 
-def _forest_pipeline(num_trees: int = 100, max_depth: int = 30, seed: int = 77, max_bins: int = 256):
+def _forest_pipeline(num_trees: int = 100, max_depth: int = 30, seed: int = 77, max_bins: int = 128):
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -242,7 +242,9 @@ def _forest_pipeline(num_trees: int = 100, max_depth: int = 30, seed: int = 77,
     forest = RandomForestClassifier(featuresCol="vec", labelCol="label_idx", numTrees=num_trees,
                                     impurity="gini", featureSubsetStrategy="sqrt", maxDepth=max_depth,
                                     bootstrap=True, subsamplingRate=1.0, minInstancesPerNode=1,
-                                    maxBins=max_bins, seed=seed)
+                                    maxBins=max_bins, seed=seed,
+                                    # deep trees: gather more nodes per pass and keep node ids cached
+                                    maxMemoryInMB=1024, cacheNodeIds=True)
     return Pipeline(stages=[indexer, assembler, forest]), indexer
 
 

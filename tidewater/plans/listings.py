@@ -141,6 +141,8 @@ def write_history_day(rooms: DataFrame, history: str) -> None:
     or a restarted append for the same day never duplicates it.
     """
     (rooms.withColumn("snapshot_date", F.to_date("updated_on", "yyyy/MM/dd"))
+     # rebalance groups each day's rows into few files; adaptive execution splits a huge day
+     .hint("rebalance", "snapshot_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(history))
 
