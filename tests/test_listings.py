@@ -91,3 +91,19 @@ def test_absolute_url_matches_parser(spark, base):
     want = sorted(((p.page_id, i, h, None if h is None else "https://rent.example.jp" + h)
                    for p in pages for i, h in enumerate(L.links_of_page(p.html))), key=repr)
     assert rows_of(L.absolute_url(spark, base)) == want
+
+
+def test_current_rooms_merge_is_idempotent_and_order_free(spark, base, tmp_path):
+    from pyspark.sql import functions as F
+    from tidewater.sources.tables import read_table
+    rows = read_table(spark, base, "room_history", with_position=True)
+    day = F.to_date("updated_on", "yyyy/MM/dd")
+    whole = str(tmp_path / "whole")
+    parts = str(tmp_path / "parts")
+    L.merge_snapshots(spark, whole, rows)
+    L.merge_snapshots(spark, parts, rows.filter(day >= "2026-06-01"))
+    L.merge_snapshots(spark, parts, rows.filter(day < "2026-06-01"))
+    L.merge_snapshots(spark, parts, rows.filter(day < "2026-06-01"))  # merged twice
+    a = rows_of(L.current_table(spark, whole).select(*L.CURRENT_COLUMNS))
+    b = rows_of(L.current_table(spark, parts).select(*L.CURRENT_COLUMNS))
+    assert a == b and len(a) > 0

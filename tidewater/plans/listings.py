@@ -253,13 +253,65 @@ def current_rows(rows: DataFrame) -> DataFrame:
     return agg.select("detail_url", "cur.*", "first_seen", "last_seen", "n_snapshots")
 
 
+def _versioned_write(df: DataFrame, folder: str) -> str:
+    """Write ``df`` as a new version under ``folder`` and point ``_current`` at it."""
+    import uuid
+    spark = df.sparkSession
+    version = uuid.uuid4().hex[:12]
+    df.write.mode("overwrite").parquet(f"{folder}/v={version}")
+    spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(f"{folder}/_current")
+    return version
+
+
+def _versioned_read(spark: SparkSession, folder: str) -> DataFrame | None:
+    try:
+        version = spark.read.text(f"{folder}/_current").first()[0]
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    return spark.read.parquet(f"{folder}/v={version}")
+
+
+def merge_snapshots(spark: SparkSession, table: str, snapshot_rows: DataFrame) -> DataFrame:
+    """Merge snapshot rows (read ``with_position``) into the current-rooms table.
+
+    The table keeps a sightings set (detail_url, snapshot_date) and, per room,
+    the current row with its ordering key (date, file, row).  Both merges are
+    unions followed by keyed aggregation, so merging a snapshot a second time
+    changes nothing, and merging in parts equals merging everything at once.
+    """
+    date = _snapshot_date()
+    new_sightings = snapshot_rows.select("detail_url", date.alias("snapshot_date"))
+    new_rows = snapshot_rows.select(
+        "detail_url", F.struct(date.alias("d"), F.col("_file"), F.col("_row")).alias("k"),
+        F.struct("address", "rent", "admin_fee", "layout", "area").alias("cur"))
+    old_sightings = _versioned_read(spark, f"{table}/sightings")
+    old_rows = _versioned_read(spark, f"{table}/rows")
+    sightings = new_sightings if old_sightings is None else old_sightings.unionByName(new_sightings)
+    rows = new_rows if old_rows is None else old_rows.unionByName(new_rows)
+    _versioned_write(sightings.dropDuplicates(), f"{table}/sightings")
+    _versioned_write(rows.groupBy("detail_url").agg(F.max_by("cur", "k").alias("cur"), F.max("k").alias("k")),
+                     f"{table}/rows")
+    return current_table(spark, table)
+
+
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """One row per room: current fields, first and last sighting and distinct dates."""
+    sightings = _versioned_read(spark, f"{table}/sightings")
+    rows = _versioned_read(spark, f"{table}/rows")
+    seen = sightings.groupBy("detail_url").agg(
+        F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("last_seen"),
+        F.count_distinct("snapshot_date").alias("n_snapshots"))
+    return rows.join(seen, rows["detail_url"].eqNullSafe(seen["detail_url"])).select(
+        rows["detail_url"], "cur.*", "first_seen", "last_seen", "n_snapshots")
+
+
 def listing_current_upsert(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Merge all snapshots into the current-rooms table (rebuilt by key, so merging a
-    snapshot twice changes nothing) and return it."""
+    """Merge the stored snapshots into the current-rooms table and return it."""
     out = out or work_path(spark, "listing_current", table_path(base, "room_history"))
-    current_rows(read_table(spark, base, "room_history", with_position=True)) \
-        .write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(*CURRENT_COLUMNS)
+    merge_snapshots(spark, out, read_table(spark, base, "room_history", with_position=True))
+    return current_table(spark, out).select(*CURRENT_COLUMNS)
 
 
 def rent_change_history(spark: SparkSession, base: str) -> DataFrame:
