@@ -46,11 +46,15 @@ def crm_account_export(spark: SparkSession, base: str, out: str | None = None) -
     """Quarantine malformed payloads, export the accounts as CSV (replacing the
     previous export) and return the exported rows read back."""
     out = out or work_path(spark, "crm_account_export", table_path(base, "account_records"))
-    parsed = parsed_accounts(spark, base)
-    parsed.filter(F.col("problem").isNotNull()).select("record_id", "fetched_at", "payload",
-                                                       F.col("problem").alias("reason")) \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
-    write_csv(account_columns(parsed.filter(F.col("problem").isNull())), f"{out}/accounts_csv")
+    from pyspark import StorageLevel
+    parsed = parsed_accounts(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed.filter(F.col("problem").isNotNull()).select("record_id", "fetched_at", "payload",
+                                                           F.col("problem").alias("reason")) \
+            .write.mode("overwrite").parquet(f"{out}/quarantine")
+        write_csv(account_columns(parsed.filter(F.col("problem").isNull())), f"{out}/accounts_csv")
+    finally:
+        parsed.unpersist()
     return read_csv(spark, f"{out}/accounts_csv", EXPORT_SCHEMA)
 
 

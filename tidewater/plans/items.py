@@ -54,7 +54,12 @@ def item_rows(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``keep`` names response columns (e.g. ``query``, ``requested_at``) carried
     onto each item row.
     """
-    usable = usable_item_responses(responses).select("response_id", *keep, "doc")
+    return items_from_parsed(parsed_item_responses(responses), keep)
+
+
+def items_from_parsed(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Item rows from :func:`parsed_item_responses` output (usable responses only)."""
+    usable = parsed.filter(F.col("problem").isNull()).select("response_id", *keep, "doc")
     exploded = records.explode_elements(usable, F.col("doc.Items"), "position", "element")
     fields = [F.col("element.Item")[name].alias(records.snake_case(name)) for name, _ in ITEM_FIELDS]
     return exploded.select("response_id", F.col("position").cast("int").alias("position"),
@@ -77,10 +82,19 @@ def product_search_ingest(spark: SparkSession, base: str, out: str | None = None
     Both outputs are written with ``overwrite`` into one stable folder per
     input, so a rerun replaces rather than duplicates.
     """
+    from pyspark import StorageLevel
     responses = read_table(spark, base, "api_responses")
     out = out or work_path(spark, "product_search_ingest", table_path(base, "api_responses"))
-    item_rows(responses).write.mode("overwrite").parquet(f"{out}/items")
-    quarantine(responses).write.mode("overwrite").parquet(f"{out}/quarantine")
+    # Parse once (narrow schema: the raw body is dropped) and feed both outputs from it.
+    parsed = parsed_item_responses(responses).select("response_id", "requested_at", "status", "problem", "doc") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        items_from_parsed(parsed).write.mode("overwrite").parquet(f"{out}/items")
+        parsed.filter(F.col("problem").isNotNull()) \
+            .select("response_id", "requested_at", "status", F.col("problem").alias("reason")) \
+            .write.mode("overwrite").parquet(f"{out}/quarantine")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{out}/items").select(*ITEM_COLUMNS)
 
 
