@@ -61,3 +61,20 @@ def test_catalog_upsert_rerun_is_idempotent(spark, base, tmp_path):
     first = rows_of(items.product_catalog_upsert(spark, base, out=str(tmp_path / "cat")))
     second = rows_of(items.product_catalog_upsert(spark, base, out=str(tmp_path / "cat")))
     assert first == second
+
+
+def test_item_quarantine_reasons(spark, base):
+    import json
+    got = {r.response_id: r.reason for r in items.item_quarantine(spark, base).collect()}
+    raw = spark.read.parquet(f"{base}/api_responses.parquet").filter("endpoint = 'item_search'").collect()
+    for r in raw:
+        if r.status != 200:
+            assert got[r.response_id] == f"status {r.status}"
+        elif r.body is None:
+            assert got[r.response_id] == "null body"
+        else:
+            try:
+                ok = isinstance(json.loads(r.body), dict)
+            except ValueError:
+                ok = False
+            assert (r.response_id in got) == (not ok)

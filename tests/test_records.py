@@ -86,3 +86,10 @@ def test_route_vertices_match_python_and_endpoints(spark, base):
     swapped = {r.route_id: r.path for r in routes.swap_coordinates(spark, base).collect()}
     for rid, seq, lat, lon in want:
         assert swapped[rid][seq] == [lon, lat]
+
+
+def test_route_failures_complement_vertices(spark, base):
+    failed = {r.route_id for r in routes.route_failures(spark, base).collect()}
+    decoded = {r.route_id for r in routes.route_vertex_extract(spark, base).select("route_id").distinct().collect()}
+    every = {r.route_id for r in spark.read.parquet(f"{base}/route_responses.parquet").select("route_id").collect()}
+    assert failed and not (failed & decoded) and failed | decoded == every

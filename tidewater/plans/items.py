@@ -72,6 +72,11 @@ def quarantine(responses: DataFrame) -> DataFrame:
             .select("response_id", "requested_at", "status", F.col("problem").alias("reason")))
 
 
+def item_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Item-search responses set aside by the ingest, one per response, with the reason."""
+    return quarantine(read_table(spark, base, "api_responses"))
+
+
 def load_items(spark: SparkSession, base: str, keep: tuple[str, ...] = ()) -> DataFrame:
     return item_rows(read_table(spark, base, "api_responses"), keep)
 

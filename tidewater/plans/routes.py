@@ -63,12 +63,19 @@ def route_vertex_extract(spark: SparkSession, base: str, out: str | None = None)
     out = out or work_path(spark, "route_vertex_extract", table_path(base, "route_responses"))
     paths = decoded_paths(spark, base).checkpoint(eager=True)
     paths.filter(F.col("problem").isNotNull()).select("route_id", F.col("problem").alias("reason")) \
-        .write.mode("overwrite").parquet(f"{out}/failures")
+        .write.mode("overwrite").parquet(f"{out}/failures")  # the same rows as route_failures
     good = paths.filter(F.col("problem").isNull())
     return good.select("route_id", F.posexplode("path").alias("seq", "v")) \
         .select("route_id", F.col("seq").cast("int"), "v.lat", "v.lon")
 
 
+def route_failures(spark: SparkSession, base: str) -> DataFrame:
+    """Route responses that yield no vertices, with the reason (error response, no
+    routes, missing or undecodable geometry, malformed body)."""
+    paths = decoded_paths(spark, base)
+    return paths.filter(F.col("problem").isNotNull()).select("route_id", F.col("problem").alias("reason"))
+
+
 def swap_coordinates(spark: SparkSession, base: str) -> DataFrame:
     """Each decoded path as [lon, lat] pairs in vertex order (no regrouping needed)."""
     good = decoded_paths(spark, base).filter(F.col("problem").isNull())
