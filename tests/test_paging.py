@@ -1,7 +1,7 @@
 from tidewater.plans import paging
 
 
-def test_paging_follows_reported_page_counts(spark):
+def test_paging_follows_reported_page_counts(spark, tmp_path):
     # Made-up service answers for the test: search "a" has three pages, "b" stops at page 1.
     body = '{{"page": {p}, "pageCount": 3, "Items": [{{"Item": {{}}}}]}}'
     rows = [("item_search", "a", p, 10 + p, 200, body.format(p=p)) for p in (1, 2, 3, 4)]
@@ -10,8 +10,7 @@ def test_paging_follows_reported_page_counts(spark):
               '{"results": {"results_available": 5, "results_returned": "2", "results_start": 1, "shop": [{}, {}]}}'),
              ("shop_search", "c", 2, 31, 500, "oops")]
     responses = spark.createDataFrame(rows, "endpoint string, query string, page int, response_id long, status int, body string")
-    import tempfile
-    out = tempfile.mkdtemp(prefix="paging-test-")
+    out = str(tmp_path)
     got = {(r.query, r.page): (r.status, r.has_more) for r in
            paging.page_searches(spark, responses, paging.stored_service(responses), out + "/p").collect()}
     assert got == {("a", 1): (200, True), ("a", 2): (200, True), ("a", 3): (200, False),

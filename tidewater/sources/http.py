@@ -67,11 +67,13 @@ def fetch(urls: DataFrame, make_client: Callable[[], Callable], params: dict | N
 
 
 def fetch_into_store(spark: SparkSession, urls: DataFrame, store: str, make_client: Callable, **kw) -> DataFrame:
-    """Fetch the URLs missing from ``store`` (a Parquet table keyed by url), add them,
-    and return the stored responses for ``urls``."""
+    """Fetch the URLs without a stored answer in ``store`` (a Parquet table keyed by
+    url; earlier failures are tried again), store them, and return the stored
+    responses for ``urls``."""
     try:
         have = spark.read.parquet(store)
-        todo = urls.select("url").join(have.select("url"), "url", "left_anti")
+        answered = have.filter(F.col("error").isNull()).select("url")
+        todo = urls.select("url").join(answered, "url", "left_anti")
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
