@@ -36,3 +36,18 @@ def test_bulk_write_batches_every_row(spark, tmp_path):
     import json
     seen = sorted(i for name in os.listdir(target) for i in json.load(open(os.path.join(target, name))))
     assert seen == list(range(1050))
+
+
+def test_utc_date_ignores_session_zone(spark):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from tidewater.functions.times import utc_date
+    ts = dt.datetime(2026, 3, 1, 23, 30, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(ts,)], "t timestamp")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        got = df.select(utc_date(F.col("t")).alias("d"), F.to_date("t").alias("local")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got.d == dt.date(2026, 3, 1) and got.local == dt.date(2026, 3, 2)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.times import utc_date
 from tidewater.functions.text import image_formula as _image_formula
 from tidewater.operators import html as H
 from tidewater.operators.ordering import number_rows
@@ -125,7 +126,7 @@ def ok_pages(spark: SparkSession, base: str) -> DataFrame:
 
 def default_run_date(pages: DataFrame) -> dt.date:
     """The UTC day of the latest fetch, used when no run date is given."""
-    latest = pages.agg(F.max(F.to_date("fetched_at")).alias("d")).collect()[0]["d"]
+    latest = pages.agg(F.max(utc_date("fetched_at")).alias("d")).collect()[0]["d"]
     return latest or dt.date.today()
 
 
@@ -181,7 +182,7 @@ def absolute_url(spark: SparkSession, base: str, origin: str = SITE_ORIGIN) -> D
 
 def date_stamp(spark: SparkSession, base: str) -> DataFrame:
     pages = read_table(spark, base, "listing_pages")
-    return pages.select("page_id", F.date_format(F.to_date("fetched_at"), "yyyy/MM/dd").alias("fetched_on"))
+    return pages.select("page_id", F.date_format(utc_date("fetched_at"), "yyyy/MM/dd").alias("fetched_on"))
 
 
 def image_formula(spark: SparkSession, base: str) -> DataFrame:

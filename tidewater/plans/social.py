@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.times import utc_date
 from tidewater.operators import records
 from tidewater.operators.topk import top_k_per_group
 from tidewater.session import work_path
@@ -79,7 +80,7 @@ def author_daily_post_counts(spark: SparkSession, base: str) -> DataFrame:
     inside the same aggregation.
     """
     posts = read_table(spark, base, "posts")
-    return posts.groupBy("author_id", F.to_date("posted_at").alias("day")).agg(
+    return posts.groupBy("author_id", utc_date("posted_at").alias("day")).agg(
         F.count_distinct("post_id").alias("n_posts"), F.min("posted_at").alias("first_post_at"),
         F.max("posted_at").alias("last_post_at"))
 
@@ -93,7 +94,7 @@ def daily_posters_approx(spark: SparkSession, base: str, lg_config_k: int = 16)
     relative standard error for large days is about 0.4%.
     """
     posts = read_table(spark, base, "posts")
-    return posts.groupBy(F.to_date("posted_at").alias("day")).agg(
+    return posts.groupBy(utc_date("posted_at").alias("day")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("author_id", lg_config_k)).alias("n_authors"),
         F.count_distinct("post_id").alias("n_posts"))
 
@@ -101,7 +102,7 @@ def daily_posters_approx(spark: SparkSession, base: str, lg_config_k: int = 16)
 def trending_hashtags(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Top ``k`` lower-cased hashtags per UTC day by distinct posts using them."""
     posts = parsed_entities(distinct_posts(spark, base, "posted_at", "entities"))
-    tags = posts.select("post_id", F.to_date("posted_at").alias("day"),
+    tags = posts.select("post_id", utc_date("posted_at").alias("day"),
                         F.explode(F.col("ent.hashtags")).alias("h")) \
         .select("post_id", "day", F.lower(F.col("h.text")).alias("tag")).filter(F.col("tag").isNotNull())
     counts = tags.groupBy("day", "tag").agg(F.count_distinct("post_id").alias("n_posts"))

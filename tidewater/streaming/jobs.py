@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.times import utc_date
 from tidewater.plans import items as item_jobs
 from tidewater.plans import listings
 from tidewater.session import work_path
@@ -82,7 +83,7 @@ def ingest_listing_stream(spark: SparkSession, folder: str, out: str, glob: str
     """Extract rooms from newly fetched pages and append them to the dated history."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         pages = batch.filter(F.col("status") == 200).select("page_id", "html", "fetched_at")
-        days = pages.select("page_id", F.date_format(F.to_date("fetched_at"), "yyyy/MM/dd").alias("updated_on"))
+        days = pages.select("page_id", F.date_format(utc_date("fetched_at"), "yyyy/MM/dd").alias("updated_on"))
         # Parse each page once: rooms and page errors are written together, then split.
         staged = f"{out}/_extracted/batch={batch_id}"
         listings.extract_rooms(pages).join(days, "page_id").write.mode("overwrite").parquet(staged)
