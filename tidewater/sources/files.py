@@ -34,16 +34,21 @@ def binary_scan(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
 
 
 def _empty_files(spark: SparkSession, folder: str, glob: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/" + glob)
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    statuses = fs.globStatus(pattern) or []
-    found = []
-    for st in statuses:
-        name = st.getPath().getName()
-        if st.isFile() and st.getLen() == 0 and not name.startswith((".", "_")):
-            found.append(st.getPath().toString())
-    return found
+    """Zero-length files directly in ``folder`` whose names match ``glob``, as the
+    path strings Spark's file sources report."""
+    import fnmatch
+
+    from pyarrow import fs as pafs
+
+    filesystem, root = _filesystem(folder)
+    infos = filesystem.get_file_info(pafs.FileSelector(root, recursive=False, allow_not_found=True))
+    if "://" in folder and not folder.startswith("file://"):
+        prefix = folder.rstrip("/")
+    else:
+        prefix = "file:" + root.rstrip("/")
+    return [f"{prefix}/{i.base_name}" for i in infos
+            if i.type == pafs.FileType.File and i.size == 0 and fnmatch.fnmatchcase(i.base_name, glob)
+            and not i.base_name.startswith((".", "_"))]
 
 
 def text_scan(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
