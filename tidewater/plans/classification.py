@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import ml
 from tidewater.operators.stats import describe_columns, padded_bounds as _padded_bounds
-from tidewater.session import work_path
+from tidewater.session import spread, work_path
 from tidewater.sources.tables import read_table, table_path
 
 AD_FEATURES = ["age", "estimated_salary"]
@@ -244,7 +244,7 @@ def _forest_pipeline(num_trees: int = 100, max_depth: int = 30, seed: int = 77,
                                     bootstrap=True, subsamplingRate=1.0, minInstancesPerNode=1,
                                     maxBins=max_bins, seed=seed,
                                     # deep trees: gather more nodes per pass and keep node ids cached
-                                    maxMemoryInMB=1024, cacheNodeIds=True)
+                                    maxMemoryInMB=2048, cacheNodeIds=True)
     return Pipeline(stages=[indexer, assembler, forest]), indexer
 
 
@@ -257,7 +257,8 @@ def flower_forest_evaluation(spark: SparkSession, base: str, out: str | None = N
     out = out or work_path(spark, "flower_forest_evaluation", table_path(base, "flower_measurements"))
     fl = read_table(spark, base, "flower_measurements")
     flagged = ml.assign_test_set(fl, "flower_id", 0.2, 77)
-    train, test = flagged.filter(~F.col("is_test")), flagged.filter(F.col("is_test"))
+    # every tree level aggregates over the training rows: give it all cores
+    train, test = spread(flagged.filter(~F.col("is_test"))), flagged.filter(F.col("is_test"))
     pipeline, _ = _forest_pipeline()
     model = pipeline.fit(train)
     model.write().overwrite().save(f"{out}/model")
@@ -278,7 +279,7 @@ def forest_grid_search(spark: SparkSession, base: str, folds: int = 3, seed: int
     """
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-    fl = read_table(spark, base, "flower_measurements")
+    fl = spread(read_table(spark, base, "flower_measurements"))
     pipeline, _ = _forest_pipeline(seed=seed)
     forest = pipeline.getStages()[-1]
     grid = (ParamGridBuilder().addGrid(forest.numTrees, [10, 50, 100])
