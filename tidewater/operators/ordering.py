@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import reliable_checkpoint
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the in-partition position in the low 33 bits
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 0) -> DataFrame:
     """Add ``name`` numbering rows ``start, start+1, ...`` in ``order`` (a total order)."""
-    tagged = (df.orderBy(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = reliable_checkpoint(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), _POSITION_BITS)
     counts = sorted((r["_p"], r["n"]) for r in
                     tagged.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("n")).collect())

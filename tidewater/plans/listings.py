@@ -18,7 +18,7 @@ from tidewater.functions.times import utc_date
 from tidewater.functions.text import image_formula as _image_formula
 from tidewater.operators import html as H
 from tidewater.operators.ordering import number_rows
-from tidewater.session import ship_package, spread, work_path
+from tidewater.session import reliable_checkpoint, ship_package, spread, work_path
 from tidewater.sources.tables import ROOM_COLUMNS, read_table, stored_order, table_path
 
 SITE_ORIGIN = "https://rent.example.jp"
@@ -155,7 +155,7 @@ def listing_snapshot_append(spark: SparkSession, base: str, run_date: dt.date |
     out = out or work_path(spark, "listing_snapshot_append", table_path(base, "listing_pages"))
     pages = ok_pages(spark, base)
     run_date = run_date or default_run_date(pages)
-    extracted = extract_rooms(pages).checkpoint(eager=True)
+    extracted = reliable_checkpoint(extract_rooms(pages))
     extracted.filter(F.col("error").isNotNull()).select("page_id", "error") \
         .write.mode("overwrite").parquet(f"{out}/page_errors")
     new = stamp(extracted.filter(F.col("error").isNull()),

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tidewater.functions.geo import decode_polyline
 from tidewater.functions.vectorized import vectorized
 from tidewater.operators import records
-from tidewater.session import work_path
+from tidewater.session import reliable_checkpoint, work_path
 from tidewater.sources.tables import read_table, table_path
 
 ROUTE_BODY = T.StructType([
@@ -61,7 +61,7 @@ def decoded_paths(spark: SparkSession, base: str) -> DataFrame:
 def route_vertex_extract(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Ordered (lat, lon) vertices of each usable route; failures are stored with a reason."""
     out = out or work_path(spark, "route_vertex_extract", table_path(base, "route_responses"))
-    paths = decoded_paths(spark, base).checkpoint(eager=True)
+    paths = reliable_checkpoint(decoded_paths(spark, base))
     paths.filter(F.col("problem").isNotNull()).select("route_id", F.col("problem").alias("reason")) \
         .write.mode("overwrite").parquet(f"{out}/failures")  # the same rows as route_failures
     good = paths.filter(F.col("problem").isNull())

@@ -118,3 +118,15 @@ def spread(df, *keys: str):
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint(eager=True)`` into the shared folder named by the session.
+
+    Cuts lineage with a reliable (replicated storage) checkpoint, never a
+    local one, so lost executors do not force recomputation that could differ.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession) + "/rdd")
+    return df.checkpoint(eager=True)
