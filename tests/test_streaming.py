@@ -49,3 +49,38 @@ def test_listing_stream_matches_page_extraction(spark, base, tmp_path):
                          r["station_walk"], r["rent"], r["admin_fee"], r["layout"], r["area"], r["detail_url"], False))
     from compare import _sorted
     assert same_rows(got, _sorted(want))
+
+
+def _land_in_two_steps(base, table, column, folder):
+    """Split ``table`` into four files by ``column``; return (folder, first half, second half)."""
+    t = pq.read_table(f"{base}/{table}.parquet").sort_by(column)
+    step = -(-t.num_rows // 4)
+    folder.mkdir()
+    parts = [t.slice(i * step, step) for i in range(4)]
+    return str(folder), parts[:2], parts[2:]
+
+
+def _land(folder, parts, start):
+    for i, part in enumerate(parts, start):
+        pq.write_table(part, f"{folder}/part-{i:03d}.parquet")
+
+
+def test_item_stream_restart_neither_loses_nor_duplicates(spark, base, tmp_path):
+    folder, first, second = _land_in_two_steps(base, "api_responses", "requested_at", tmp_path / "landing")
+    out = str(tmp_path / "out")
+    _land(folder, first, 0)
+    jobs.ingest_item_stream(spark, folder, out)
+    _land(folder, second, 2)
+    jobs.ingest_item_stream(spark, folder, out)  # restarted from the checkpoint
+    jobs.ingest_item_stream(spark, folder, out)  # nothing new: no change
+    assert_same(jobs.ingested_items(spark, out), base, jobs.ITEM_RESPONSE_STREAM_INGEST_SQL)
+
+
+def test_hourly_counts_state_survives_restart(spark, base, tmp_path):
+    folder, first, second = _land_in_two_steps(base, "posts", "ingested_at", tmp_path / "posts")
+    out = str(tmp_path / "counts")
+    _land(folder, first, 0)
+    jobs.count_posts_stream(spark, folder, out)
+    _land(folder, second, 2)
+    jobs.count_posts_stream(spark, folder, out)
+    assert_same(jobs.hourly_counts(spark, out), base, jobs.POSTS_STREAM_HOURLY_COUNTS_SQL)
