@@ -14,6 +14,7 @@ CASES = [
     ("unwrap_items", items.UNWRAP_ITEMS_SQL),
     ("shop_item_rollup", items.SHOP_ITEM_ROLLUP_SQL),
     ("product_catalog_upsert", items.PRODUCT_CATALOG_UPSERT_SQL),
+    ("item_price_changes", items.ITEM_PRICE_CHANGES_SQL),
 ]
 
 
@@ -78,3 +79,14 @@ def test_item_quarantine_reasons(spark, base):
             except ValueError:
                 ok = False
             assert (r.response_id in got) == (not ok)
+
+
+def test_price_changes_across_hour_buckets(spark):
+    import datetime as dt
+    t = lambda h, m: dt.datetime(2026, 5, 1, h, m, tzinfo=dt.timezone.utc)
+    # Made-up observations for the test: changes inside one hour, across hours, to and from NULL.
+    rows = [("a", 1, t(1, 0), 100), ("a", 2, t(1, 5), 100), ("a", 3, t(1, 9), 120), ("a", 4, t(3, 0), 120),
+            ("a", 5, t(3, 1), None), ("a", 6, t(7, 0), 90), ("b", 7, t(1, 0), 5)]
+    obs = spark.createDataFrame(rows, "item_code string, response_id long, requested_at timestamp, item_price long")
+    got = sorted((r.response_id, r.previous_price, r.item_price) for r in items.price_changes(obs).collect())
+    assert got == [(3, 100, 120), (5, 120, None), (6, None, 90)]

@@ -202,6 +202,47 @@ def shop_item_rollup(spark: SparkSession, base: str) -> DataFrame:
         F.max("review_count").alias("max_review_count"))
 
 
+def price_changes(observations: DataFrame) -> DataFrame:
+    """Rows (item_code, requested_at, response_id, previous_price, item_price) where an
+    item's price differs from its previous observation (NULL-safe).
+
+    Observations are ordered by (requested_at, response_id).  The previous
+    observation is found inside hourly buckets with a window, and the first
+    row of each bucket takes the last price of the item's preceding bucket
+    (from a per-bucket ``max_by`` and a window over buckets), so an item seen
+    in a large share of all responses is never one window partition.
+    """
+    from pyspark.sql import Window
+
+    obs = observations.withColumn("_b", F.date_trunc("hour", F.col("requested_at")))
+    order = [F.col("requested_at"), F.col("response_id")]
+    inner = Window.partitionBy("item_code", "_b").orderBy(*order)
+    obs = obs.withColumns({"_prev": F.lag("item_price").over(inner), "_n": F.row_number().over(inner)})
+    last = observations.groupBy("item_code", F.date_trunc("hour", F.col("requested_at")).alias("_b")).agg(
+        F.max_by("item_price", F.struct(*order)).alias("_last"))
+    across = Window.partitionBy("item_code").orderBy("_b")
+    carried = last.withColumn("_carry", F.lag("_last").over(across)) \
+        .withColumn("_has_prev", F.row_number().over(across) > 1).drop("_last")
+    joined = obs.join(carried, ["item_code", "_b"])
+    previous = F.when(F.col("_n") > 1, F.col("_prev")).otherwise(F.col("_carry"))
+    has_previous = (F.col("_n") > 1) | F.col("_has_prev")
+    changed = joined.filter(has_previous & ~F.col("item_price").eqNullSafe(previous))
+    return changed.select("item_code", "requested_at", "response_id", previous.alias("previous_price"),
+                          "item_price")
+
+
+def item_price_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Every change of an item's price between consecutive responses that list it.
+
+    An item listed twice in one response is observed once, at its first position.
+    """
+    items = load_items(spark, base, keep=("requested_at",)).filter(F.col("item_code").isNotNull())
+    first = items.groupBy("item_code", "response_id").agg(
+        F.min_by(F.struct("item_price", "requested_at"), "position").alias("o"))
+    observations = first.select("item_code", "response_id", "o.requested_at", "o.item_price")
+    return price_changes(observations)
+
+
 CATALOG_COLUMNS = ["item_code", "item_name", "item_price", "review_average", "review_count",
                    "shop_code", "first_seen", "last_seen", "n_seen"]
 
@@ -347,3 +388,12 @@ ranked AS (
 SELECT item_code, item_name, item_price, review_average, review_count, shop_code,
        first_seen, last_seen, n_seen
 FROM ranked WHERE rn = 1"""
+
+ITEM_PRICE_CHANGES_SQL = f"""WITH {ITEM_ROWS_SQL},
+o AS (SELECT item_code, response_id, requested_at, item_price FROM (
+        SELECT *, row_number() OVER (PARTITION BY item_code, response_id ORDER BY position) AS rn
+        FROM item_rows WHERE item_code IS NOT NULL) WHERE rn = 1),
+w AS (SELECT *, lag(item_price) OVER (PARTITION BY item_code ORDER BY requested_at, response_id) AS previous_price,
+             row_number() OVER (PARTITION BY item_code ORDER BY requested_at, response_id) AS n FROM o)
+SELECT item_code, requested_at, response_id, previous_price, item_price FROM w
+WHERE n > 1 AND item_price IS DISTINCT FROM previous_price"""
