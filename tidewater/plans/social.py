@@ -106,7 +106,9 @@ def trending_hashtags(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
                         F.explode(F.col("ent.hashtags")).alias("h")) \
         .select("post_id", "day", F.lower(F.col("h.text")).alias("tag")).filter(F.col("tag").isNotNull())
     counts = tags.groupBy("day", "tag").agg(F.count_distinct("post_id").alias("n_posts"))
-    ranked = top_k_per_group(counts, ["day"], [F.col("n_posts").desc(), F.col("tag").asc()], k)
+    # a busy day can hold millions of distinct tags: rank within salted slices first
+    ranked = top_k_per_group(counts, ["day"], [F.col("n_posts").desc(), F.col("tag").asc()], k,
+                             salt_from="tag")
     return ranked.select("day", F.col("rank").cast("int"), "tag", "n_posts")
 
 
