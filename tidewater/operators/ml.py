@@ -16,8 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import literal_rows
+
 MAX_MODEL_CELLS = 1_000_000  # classes x features collected to build scoring expressions
-_BUCKET_HEX = 4             # hash hex digits per refinement pass (65,536 buckets)
+_BUCKET_HEX = 3             # hash hex digits per refinement pass (4,096 buckets)
 _SMALL_BUCKET = 10_000      # a boundary bucket this small is ordered directly
 
 
@@ -48,27 +50,30 @@ def assign_test_set(df: DataFrame, key: str, share: float, seed: int,
     Rows are ordered by ``md5(seed:key)`` then key, and the smallest
     ``ceil(share * n)`` are the test set, so membership depends on the seed and
     the key alone.  The cut is found without sorting the table: counts per
-    hash prefix (at most 65,536 small rows per pass) locate the bucket that
-    holds the boundary, a second pass refines it, and only the rows sharing
-    the boundary's 8-digit prefix (about n / 4e9 of them) are ordered.
+    hash prefix (at most 4,096 small rows per pass) locate the bucket holding
+    the boundary, each further pass refines that bucket by three more hex
+    digits, and once it holds at most 10,000 rows those rows alone are ordered.
+    A table of n rows needs about log_4096(n / 10,000) + 2 light passes.
     """
     h = split_hash(F.col(key), seed)
     hashed = df.select(F.col(key).alias("_k"), h.alias("_h"))
-    counts = _bucket_counts(hashed, F.substring("_h", 1, _BUCKET_HEX))
+    width = _BUCKET_HEX
+    counts = _bucket_counts(hashed, F.substring("_h", 1, width))
     n = sum(c for _, c in counts)
     k = math.ceil(share * n - 1e-12)
     if k <= 0:
         return df.withColumn(flag, F.lit(False))
     if k >= n:
         return df.withColumn(flag, F.lit(True))
-    b1, r1 = _locate(counts, k)
-    inner = hashed.filter(F.substring("_h", 1, _BUCKET_HEX) == b1)
-    if dict(counts)[b1] <= _SMALL_BUCKET:
-        edge = inner.orderBy("_h", "_k").limit(r1).collect()[-1]
-    else:
-        b2, r2 = _locate(_bucket_counts(inner, F.substring("_h", 1, 2 * _BUCKET_HEX)), r1)
-        edge = (inner.filter(F.substring("_h", 1, 2 * _BUCKET_HEX) == b2)
-                .orderBy("_h", "_k").limit(r2).collect())[-1]
+    inner, rank = hashed, k
+    while True:
+        bucket, rank = _locate(counts, rank)
+        inner = inner.filter(F.substring("_h", 1, width) == bucket)
+        if dict(counts)[bucket] <= _SMALL_BUCKET or width >= 32:
+            break
+        width += _BUCKET_HEX
+        counts = _bucket_counts(inner, F.substring("_h", 1, width))
+    edge = inner.orderBy("_h", "_k").limit(rank).collect()[-1]
     th, tk = edge["_h"], edge["_k"]
     return df.withColumn(flag, (h < F.lit(th)) | ((h == F.lit(th)) & (F.col(key) <= F.lit(tk))))
 
@@ -281,7 +286,7 @@ def confusion_counts(pred: DataFrame, classes: list, true: str = "true_label",
     counts = pred.groupBy(true, predicted).agg(F.count(F.lit(1)).alias("n"))
     ordered = sorted(set(classes))
     pair_type = pred.schema[true].dataType.simpleString()
-    pairs = spark.createDataFrame([(a, b) for a in ordered for b in ordered],
+    pairs = literal_rows(spark, [(a, b) for a in ordered for b in ordered],
                                   f"{true} {pair_type}, {predicted} {pair_type}")
     return (pairs.join(F.broadcast(counts), [true, predicted], "left")
             .select(true, predicted, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import ml
 from tidewater.operators.stats import describe_columns, padded_bounds as _padded_bounds
-from tidewater.session import spread, work_path
+from tidewater.session import literal_rows, spread, work_path
 from tidewater.sources.tables import read_table, table_path
 
 AD_FEATURES = ["age", "estimated_salary"]
@@ -70,10 +70,10 @@ def evaluate_nb(df: DataFrame, key: str, dim: int, share: float, seed: int, out:
         spark = df.sparkSession
         pred.write.mode("overwrite").parquet(f"{out}/predictions")
         if scaler:
-            spark.createDataFrame(scaler.rows(), "feature int, mean double, sd double") \
+            literal_rows(spark, scaler.rows(), "feature int, mean double, sd double") \
                 .write.mode("overwrite").parquet(f"{out}/scaler")
         label_type = df.schema["label"].dataType.simpleString()
-        spark.createDataFrame(list(model.rows([str(i) for i in range(dim)])),
+        literal_rows(spark, model.rows([str(i) for i in range(dim)]),
                               f"label {label_type}, feature string, prior double, mean double, var double") \
             .write.mode("overwrite").parquet(f"{out}/model")
         stored = spark.read.parquet(f"{out}/predictions")
@@ -166,7 +166,7 @@ def _whole_table_nb(spark: SparkSession, base: str):
 def gaussian_nb_fit(spark: SparkSession, base: str) -> DataFrame:
     """Priors and per-class mean and smoothed variance on unscaled ad features."""
     _, model = _whole_table_nb(spark, base)
-    return spark.createDataFrame(list(model.rows(AD_FEATURES)),
+    return literal_rows(spark, model.rows(AD_FEATURES),
                                  "label int, feature string, prior double, mean double, var double")
 
 
@@ -292,7 +292,7 @@ def forest_grid_search(spark: SparkSession, base: str, folds: int = 3, seed: int
     rows = [(int(p[forest.numTrees]), int(p[forest.maxDepth]), float(m))
             for p, m in zip(grid, fitted.avgMetrics)]
     rows.sort(key=lambda r: (-r[2], r[0], r[1]))
-    return spark.createDataFrame([(i + 1, *r) for i, r in enumerate(rows)],
+    return literal_rows(spark, [(i + 1, *r) for i, r in enumerate(rows)],
                                  "rank int, num_trees int, max_depth int, mean_accuracy double")
 
 

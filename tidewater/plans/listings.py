@@ -18,7 +18,7 @@ from tidewater.functions.times import utc_date
 from tidewater.functions.text import image_formula as _image_formula
 from tidewater.operators import html as H
 from tidewater.operators.ordering import number_rows
-from tidewater.session import reliable_checkpoint, ship_package, spread, work_path
+from tidewater.session import literal_rows, reliable_checkpoint, ship_package, spread, work_path
 from tidewater.sources.tables import ROOM_COLUMNS, read_table, stored_order, table_path
 
 SITE_ORIGIN = "https://rent.example.jp"
@@ -260,7 +260,7 @@ def _versioned_write(df: DataFrame, folder: str) -> str:
     spark = df.sparkSession
     version = uuid.uuid4().hex[:12]
     df.write.mode("overwrite").parquet(f"{folder}/v={version}")
-    spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(f"{folder}/_current")
+    literal_rows(spark, [(version,)], "v string").coalesce(1).write.mode("overwrite").text(f"{folder}/_current")
     return version
 
 

@@ -130,3 +130,24 @@ def reliable_checkpoint(df):
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(df.sparkSession) + "/rdd")
     return df.checkpoint(eager=True)
+
+
+def literal_rows(spark: SparkSession, rows, schema: str):
+    """A small DataFrame built inside the JVM from literal values.
+
+    ``createDataFrame`` on a Python list ships the rows through a Python
+    worker; parameter tables (scalers, models, class pairs, pointers) are
+    built as literal structs instead, so no Python process is started.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    struct_type = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    fields = struct_type.fields
+    rows = list(rows)
+    if not rows:
+        empty = F.array().cast(T.ArrayType(struct_type))
+        return spark.range(1).select(F.inline(empty))
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import ship_package, spread
+from tidewater.session import literal_rows, ship_package, spread
 
 
 def binary_scan(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
@@ -29,7 +29,7 @@ def binary_scan(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     empty = _empty_files(spark, folder, glob)
     if not empty:
         return df
-    extra = spark.createDataFrame([(p, 0, bytearray()) for p in empty], "path string, length long, content binary")
+    extra = literal_rows(spark, [(p, 0, bytearray()) for p in empty], "path string, length long, content binary")
     return df.unionByName(extra)
 
 
@@ -107,7 +107,7 @@ def existing_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFra
         return listed.select(F.element_at(F.split("path", "/"), -1).alias("name"))
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], "name string")
+            return literal_rows(spark, [], "name string")
         raise
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.times import utc_date
 from tidewater.plans import items as item_jobs
 from tidewater.plans import listings
-from tidewater.session import work_path
+from tidewater.session import literal_rows, work_path
 from tidewater.sources.tables import SCHEMAS, table_path
 
 
@@ -44,7 +44,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.read.parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
-            return spark.createDataFrame([], schema)
+            return literal_rows(spark, [], schema)
         raise
 
 
