@@ -286,8 +286,9 @@ def confusion_counts(pred: DataFrame, classes: list, true: str = "true_label",
     counts = pred.groupBy(true, predicted).agg(F.count(F.lit(1)).alias("n"))
     ordered = sorted(set(classes))
     pair_type = pred.schema[true].dataType.simpleString()
-    pairs = literal_rows(spark, [(a, b) for a in ordered for b in ordered],
-                                  f"{true} {pair_type}, {predicted} {pair_type}")
+    classes_lit = F.array(*[F.lit(c).cast(pair_type) for c in ordered])
+    pairs = spark.range(1).select(F.explode(classes_lit).alias(true)) \
+        .select(true, F.explode(classes_lit).alias(predicted))
     return (pairs.join(F.broadcast(counts), [true, predicted], "left")
             .select(true, predicted, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 

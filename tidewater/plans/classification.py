@@ -69,12 +69,14 @@ def evaluate_nb(df: DataFrame, key: str, dim: int, share: float, seed: int, out:
     if out:
         spark = df.sparkSession
         pred.write.mode("overwrite").parquet(f"{out}/predictions")
+        # parameters in vector form: one scaler row, one row per class
         if scaler:
-            literal_rows(spark, scaler.rows(), "feature int, mean double, sd double") \
-                .write.mode("overwrite").parquet(f"{out}/scaler")
+            literal_rows(spark, [(list(scaler.means), list(scaler.sds))],
+                         "means array<double>, sds array<double>").write.mode("overwrite").parquet(f"{out}/scaler")
         label_type = df.schema["label"].dataType.simpleString()
-        literal_rows(spark, model.rows([str(i) for i in range(dim)]),
-                              f"label {label_type}, feature string, prior double, mean double, var double") \
+        literal_rows(spark, [(lab, prior, list(m), list(v)) for lab, prior, m, v in
+                             zip(model.labels, model.priors, model.means, model.variances)],
+                     f"label {label_type}, prior double, means array<double>, variances array<double>") \
             .write.mode("overwrite").parquet(f"{out}/model")
         stored = spark.read.parquet(f"{out}/predictions")
         ml.accuracy(stored).write.mode("overwrite").parquet(f"{out}/accuracy")

@@ -132,6 +132,9 @@ def reliable_checkpoint(df):
     return df.checkpoint(eager=True)
 
 
+LITERAL_ROWS = 64  # beyond this a literal expression costs more to plan than a Python worker
+
+
 def literal_rows(spark: SparkSession, rows, schema: str):
     """A small DataFrame built inside the JVM from literal values.
 
@@ -145,6 +148,8 @@ def literal_rows(spark: SparkSession, rows, schema: str):
     struct_type = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
     fields = struct_type.fields
     rows = list(rows)
+    if len(rows) > LITERAL_ROWS:
+        return spark.createDataFrame(rows, struct_type)
     if not rows:
         empty = F.array().cast(T.ArrayType(struct_type))
         return spark.range(1).select(F.inline(empty))
