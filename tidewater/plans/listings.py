@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tidewater.functions.times import utc_date
 from tidewater.functions.text import image_formula as _image_formula
+from tidewater.functions.text import with_prefix
 from tidewater.operators import html as H
 from tidewater.operators.ordering import number_rows
 from tidewater.session import literal_rows, reliable_checkpoint, ship_package, spread, work_path
@@ -177,7 +178,7 @@ def absolute_url(spark: SparkSession, base: str, origin: str = SITE_ORIGIN) -> D
     """Every room detail link of the fetched pages with the site origin prefixed."""
     links = extract_links(ok_pages(spark, base))
     return links.select("page_id", "position", "href",
-                        F.concat(F.lit(origin), F.col("href")).alias("url"))
+                        with_prefix(origin, F.col("href")).alias("url"))
 
 
 def date_stamp(spark: SparkSession, base: str) -> DataFrame:

@@ -100,17 +100,6 @@ def write_files(df: DataFrame, folder: str, name_col: str, data_col: str) -> Dat
     return spread(df.select(name_col, data_col), name_col).mapInPandas(run, schema)
 
 
-def existing_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """Names of files already present in ``folder`` (empty when it does not exist)."""
-    try:
-        listed = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path")
-        return listed.select(F.element_at(F.split("path", "/"), -1).alias("name"))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return literal_rows(spark, [], "name string")
-        raise
-
-
 def bulk_write(df: DataFrame, make_writer, batch_size: int = 200) -> DataFrame:
     """Hand rows to an external system in batches, one writer per partition.
 
