@@ -19,6 +19,11 @@ CSV_OPTIONS = {
 }
 
 
+# On read, NULL is only an empty unquoted field: a sentinel that never occurs as
+# the null marker stops Spark from also turning a quoted empty string into NULL.
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0000\u0001null"}
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Headed UTF-8 CSV without an index column, replacing ``path``.
 
@@ -36,7 +41,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     The files are read as text columns named by their header (so a reordered
     header still lines up) and each declared field is then cast to its type.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    raw = spark.read.options(**READ_OPTIONS).csv(path)
     present = set(raw.columns)
     cols = []
     for field in schema.fields:
