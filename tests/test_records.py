@@ -93,3 +93,21 @@ def test_route_failures_complement_vertices(spark, base):
     decoded = {r.route_id for r in routes.route_vertex_extract(spark, base).select("route_id").distinct().collect()}
     every = {r.route_id for r in spark.read.parquet(f"{base}/route_responses.parquet").select("route_id").collect()}
     assert failed and not (failed & decoded) and failed | decoded == every
+
+
+def test_shop_address_duplicates_fold_width_and_edge_spaces(spark, tmp_path):
+    import json
+    import datetime as dt
+    # Made-up shop responses for the test: the same address in full- and half-width digits,
+    # with trailing half-width and ideographic spaces, plus one shop listed twice.
+    shops_a = [{"id": "S1", "address": "東京都1-2-3", "name": "a"}, {"id": "S2", "address": "東京都１-２-３ ", "name": "b"}]
+    shops_b = [{"id": "S3", "address": "東京都1-2-3　", "name": "c"}, {"id": "S1", "address": "東京都1-2-3", "name": "a"},
+               {"id": "S4", "address": "大阪府9", "name": "d"}]
+    body = lambda shops: json.dumps({"results": {"results_returned": str(len(shops)), "shop": shops}}, ensure_ascii=False)
+    when = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(1, "shop_search", "Z1", 1, when, 200, body(shops_a)), (2, "shop_search", "Z1", 2, when, 200, body(shops_b))]
+    df = spark.createDataFrame(rows, "response_id long, endpoint string, query string, page int, "
+                                     "requested_at timestamp, status int, body string")
+    df.coalesce(1).write.parquet(str(tmp_path / "api_responses.parquet"))
+    got = [(r.norm_address, r.n_shops, r.shop_ids) for r in shops.shop_address_duplicates(spark, str(tmp_path)).collect()]
+    assert got == [("東京都1-2-3", 3, ["S1", "S2", "S3"])]
