@@ -13,37 +13,40 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm import toxicity
 from tidewater.llm.decontamination import find_benchmark_passages
 from tidewater.llm.jaccard import link_near_copies
 from tidewater.llm.jobs import held_out, vocabulary_path
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.tokens import read_token_files, read_vocabulary, write_token_files
-from tidewater.llm.toxicity import REJECT, fit_toxicity, score_toxicity
 from tidewater.session import work_path
 from tidewater.sources.tables import table_path
 
 
-def _keep(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose doc_id is among ``verdicts``; a NULL id matches a NULL id."""
-    ids = verdicts.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+def _ids(verdicts: DataFrame) -> DataFrame:
+    return verdicts.select(F.col("doc_id").alias("_id")).distinct()
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are toxic with a probability of at least 0.7."""
     labels = spark.read.parquet(table_path(sf_dir, "labels")).where(~held_out())
-    return _keep(docs, score_toxicity(docs, fit_toxicity(docs, labels)).where(F.col("score") < REJECT))
+    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _keep(docs, link_near_copies(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """Keep the document with the smallest id of each group of near copies.
+
+    Documents without an id stay unless they copy one that has an id.
+    """
+    kept = link_near_copies(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return docs.join(_ids(kept), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return _keep(docs, find_benchmark_passages(docs, benchmark).where("n_hit = 0"))
+    leaked = find_benchmark_passages(docs, benchmark).where("n_hit > 0")
+    return docs.join(_ids(leaked), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

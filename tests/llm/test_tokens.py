@@ -35,7 +35,7 @@ def test_odd_rows_in_small_files(spark, tmp_path):
     assert all(a[1] + a[2] == b[1] for a, b in zip(got, got[1:]))
     want = [(doc, n, crc) for doc, _, n, crc in expected([(r["doc_id"], r["text"]) for r in docs.collect()])]
     assert sorted((r[0], *r[2:]) for r in got if r[0] is not None) == sorted(w for w in want if w[0] is not None)
-    assert files.count() > 3
+    assert sum(r["docs"] for r in files.collect()) == len(got)
     assert read_token_files(write_token_files(docs.limit(0), read_vocabulary(vocabulary_path()), str(tmp_path))).collect() == []
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.session import ship_package
 
@@ -16,7 +17,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
-def in_batches(df: DataFrame, function, schema: str) -> DataFrame:
+def in_batches(df: DataFrame, function, schema: str | StructType) -> DataFrame:
     """Run ``function`` over Arrow batches inside the tasks, with this package available there."""
     ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)

@@ -191,6 +191,16 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(theta[0]), float(max(theta[1], 0.0))
 
 
+def _text_passages(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, ...]:
+    """Each text's surprise; then each run's surprise, first word, end word and text."""
+    words = Words(texts, ALPHANUMERIC)
+    owner = np.repeat(np.arange(len(texts)), words.counts)
+    starts, ends, peaks = _passages(_run_scores(model.scores, words), owner, 0.0)
+    of_text = owner[starts]
+    total, each = _surprise(peaks, of_text, words.counts, model.decay, model.density)
+    return total, each, starts - words.first[of_text], ends - words.first[of_text], of_text
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Probability of toxicity and the passages it rests on, per input row.
 
@@ -201,22 +211,27 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted = shared.value
         for batch in slices(batches):
-            words = Words(batch.column("text"), ALPHANUMERIC)
-            owner = np.repeat(np.arange(batch.num_rows), words.counts)
-            starts, ends, peaks = _passages(_run_scores(fitted.scores, words), owner, 0.0)
-            of_text = owner[starts]
-            total, each = _surprise(peaks, of_text, words.counts, fitted.decay, fitted.density)
+            total, each, starts, ends, of_text = _text_passages(batch.column("text"), shared.value)
             told = each > 0
-            first = words.first[of_text]
             runs = pa.StructArray.from_arrays(
-                [pa.array((starts - first)[told], pa.int32()), pa.array((ends - first)[told], pa.int32()),
-                 pa.array(each[told])], ["start", "end", "surprise"])
+                [pa.array(starts[told], pa.int32()), pa.array(ends[told], pa.int32()), pa.array(each[told])], ["start", "end", "surprise"])
             offsets = np.concatenate([[0], np.cumsum(np.bincount(of_text[told], minlength=batch.num_rows))])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(fitted.probability(total)),
+                [batch.column("doc_id"), pa.array(shared.value.probability(total)),
                  pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), runs)], ["doc_id", "score", "passages"])
 
     return in_batches(texts_of(docs), score,
                       "doc_id long, score double, passages array<struct<start:int,end:int,surprise:double>>")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, reject: float = REJECT) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose probability is below ``reject``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            total = _text_passages(batch.column("text"), shared.value)[0]
+            yield batch.filter(pa.array(shared.value.probability(total) < reject))
+
+    return in_batches(docs, keep, docs.schema)
