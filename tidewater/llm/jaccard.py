@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import reliable_checkpoint
+from tidewater.session import reliable_checkpoint, ship_package
 
 from .components import components
 from .tables import hash_bitmap, in_batches, may_contain, texts_of
@@ -35,6 +35,8 @@ from .words import SPACED, Words, mix, ragged, sequences, signed, slices
 SHINGLE = 5
 PERCENT = 75
 KEYS = 64
+BLOCK_SETS = 1000  # of a block; two blocks at most meet in one task
+BLOCK_SHINGLES = 1_000_000
 SHARED_KEYS = 4  # keys that a set of more than 32 shingles must share with others to have a partner
 
 
@@ -114,6 +116,79 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _left_over(kept: DataFrame, members: DataFrame, parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the components of sets sharing a key or a group.
+
+    A set that links into another component shares ``percent`` of its shingles
+    with it.  Sets whose shingles do not occur that often in other components
+    are left out before any pairs are formed, so a passage that many
+    unrelated documents quote does not bring them together.  The rest is
+    compared in blocks of bounded size.
+    """
+    placed = members.join(parts.withColumnRenamed("node", "set"), "set", "left").select(
+        "set", "size", "group", F.coalesce("component", "set").alias("component"))
+    keyed = kept.select("key", "group").union(members.select(F.col("group").alias("key"), "group").distinct())
+    spans = placed.groupBy("group").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+    mixed = (keyed.join(spans, "group").groupBy("key").agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
+             .where("_low <> _high").select("key"))
+    keyed = reliable_checkpoint(keyed.join(mixed, "key"))
+    placed = reliable_checkpoint(placed.join(keyed.select("group").distinct(), "group", "left_semi"))
+
+    held = placed.join(sets, "set").select("set", "size", "component", F.explode("shingles").alias("shingle"))
+    crossing = (held.groupBy("shingle").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+                .where("_low <> _high").select("shingle"))
+    able = (held.join(crossing, "shingle").groupBy("set", "size").agg(F.count("*").alias("_n"))
+            .where(F.col("_n") * 100 >= F.col("size") * percent).select("set"))
+    found = reliable_checkpoint(placed.join(able, "set"))
+    holders = found.select("group", "set").join(keyed, "group").select("key", "set")
+    hubs = holders.groupBy("key").agg(F.min("set").alias("b"))
+    related = components(holders.join(hubs, "key").select(F.col("set").alias("a"), "b")).select(
+        F.col("node").alias("set"), F.col("component").alias("cluster"))
+    clustered = found.join(related, "set")
+    parts_of = clustered.groupBy("cluster").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
+    dealt = (clustered.join(parts_of, "cluster").withColumn("block", block)
+             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("cluster", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"),
+                     "set", "component").join(sets, "set"))
+
+    def link(table: pa.Table) -> pa.Table:
+        a, b = _block_links(table, percent)
+        return pa.table({"a": a, "b": b})
+
+    ship_package(kept.sparkSession)
+    return dealt.groupBy("cluster", "low", "high").applyInArrow(link, "a long, b long")
+
+
+def _block_links(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Connect the sets of one block: each set with the first of those it reaches by links."""
+    ids = table["set"].to_numpy()
+    lists = table["shingles"].combine_chunks()
+    sizes = np.diff(lists.offsets.to_numpy())
+    owner = np.repeat(np.arange(len(ids)), sizes)
+    _, column, holders = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    common = holders[column] > 1
+    owner, column = owner[common], np.unique(column[common], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(ids), len(ids)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        a, b = np.searchsorted(column, [start, start + 2048])
+        holds = np.zeros((len(ids), 2048), np.float32)
+        holds[owner[a:b], column[a:b] - start] = 1
+        shared += holds @ holds.T
+    shared = shared.astype(np.int64)
+    linked = shared * 100 >= (sizes[:, None] + sizes[None, :] - shared) * percent
+    np.fill_diagonal(linked, True)
+    label = np.arange(len(ids))
+    while True:
+        lowest = np.where(linked, label[None, :], len(ids)).min(axis=1)
+        if (lowest == label).all():
+            return ids[label != np.arange(len(ids))], ids[label[label != np.arange(len(ids))]]
+        label = lowest
+
+
 def link_near_copies(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, keys: int = KEYS) -> DataFrame:
     """Connect documents whose shingle sets share at least ``percent`` of their union.
 
@@ -134,12 +209,11 @@ def link_near_copies(docs: DataFrame, shingle: int = SHINGLE, percent: int = PER
         "prefix", F.when(F.size("keys") > 0, F.xxhash64("keys")).otherwise(F.col("set")))
     groups = filled.groupBy("size", "prefix").agg(F.min("set").alias("group"), F.min_by("keys", "set").alias("keys"))
     posts = groups.select("group", "size", F.explode("keys").alias("key"))
-    repeated = posts.groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1").select("key")
+    repeated = posts.groupBy("key").agg(F.count("*").alias("_holders")).where("_holders > 1")
     kept = reliable_checkpoint(posts.join(repeated, "key"))
-    enough = kept.groupBy("group", "size").agg(F.count("*").alias("_n")).where(
-        F.col("_n") >= F.when(F.col("size") > keys // 2, SHARED_KEYS).otherwise(1)).select("group")
-    kept = kept.join(enough, "group", "left_semi")
-    kept = reliable_checkpoint(kept)
+    enough = kept.groupBy("group", "size").agg(F.count("*").alias("_n"), F.sum("_holders").alias("weight")).where(
+        F.col("_n") >= F.when(F.col("size") > keys // 2, SHARED_KEYS).otherwise(1)).select("group", "weight")
+    kept = reliable_checkpoint(kept.join(enough, "group").select("key", "group", "weight"))
 
     members = (filled.groupBy("size", "prefix", "set").agg(F.min("doc_id").alias("doc_id")))
     heads = members.groupBy("size", "prefix").agg(F.min("set").alias("group"), F.count("*").alias("_sets"))
@@ -148,34 +222,16 @@ def link_near_copies(docs: DataFrame, shingle: int = SHINGLE, percent: int = PER
                                   .where("_kept or _sets > 1").drop("_kept"))
     sets = reliable_checkpoint(_whole_sets(docs, members, shingle))
 
-    # every set against its group's first set and the first sets of the groups that lead its keys
-    leaders = kept.groupBy("key").agg(F.min("group").alias("lead"))
+    # every set against its group's first set and the first sets of the groups that lead its keys;
+    # the group with the most company leads, as the original does among its altered copies
+    leaders = kept.groupBy("key").agg(F.max_by("group", F.struct("weight", "group")).alias("lead"))
     led = kept.join(leaders, "key").where("group <> lead").select("group", "lead").distinct()
     own = members.select(F.col("set").alias("a"), F.col("group").alias("b")).where("a <> b")
     first = members.join(led, "group").select(F.col("set").alias("a"), F.col("lead").alias("b"))
     links = reliable_checkpoint(_linked(first.union(own).distinct(), sets, percent))
     parts = components(links)
 
-    # what is left: keys, or groups, whose sets are not all in one component yet
-    placed = reliable_checkpoint(
-        members.join(parts.withColumnRenamed("node", "set"), "set", "left")
-        .select("set", "size", "group", F.coalesce("component", "set").alias("component")))
-    spans = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        F.first("size").alias("size"))
-    keyed = kept.select("key", "group").join(spans, "group")
-    open_keys = keyed.groupBy("key").agg(F.min("low").alias("_l"), F.max("high").alias("_h")).where("_l <> _h").select("key")
-    keyed = keyed.join(open_keys, "key")
-    other = keyed.select("key", *[F.col(c).alias(f"{c}_b") for c in ("group", "low", "high", "size")])
-    apart = ((F.col("group") < F.col("group_b"))
-             & ~((F.col("low") == F.col("high_b")) & (F.col("high") == F.col("low_b")))
-             & (F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * percent))
-    crossed = (keyed.join(other, "key").where(apart).select("group", "group_b").distinct()
-               .union(spans.where("low <> high").select("group", F.col("group").alias("group_b"))))
-    right = placed.select(F.col("set").alias("b"), F.col("group").alias("group_b"), F.col("component").alias("_b"))
-    rest = (crossed.join(placed.select(F.col("set").alias("a"), "group", F.col("component").alias("_a")), "group")
-            .join(right, "group_b").where("_a <> _b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct())
-    parts = components(links.union(_linked(rest, sets, percent)))
+    parts = components(links.union(_left_over(kept, members, parts, sets, percent)))
 
     # name each component by its smallest document
     named = filled.groupBy("set").agg(F.min("doc_id").alias("doc")).join(

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from tidewater.session import work_path
 from tidewater.sources.tables import table_path
 
+from .cover_tree import link_embeddings
 from .decontamination import find_benchmark_passages
 from .jaccard import link_near_copies
 from .mixing import mix_sources
+from .repeated_text import remove_repeated_text
+from .secrets import RULES, find_secrets
 from .tokens import read_token_files, read_vocabulary, write_token_files
 from .toxicity import REJECT, fit_toxicity, score_toxicity
 
@@ -68,3 +71,29 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out())))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= REJECT).cast("int").alias("predicted"), "passages")
+
+
+def repeated_text(spark: SparkSession, base: str) -> DataFrame:
+    """Per document, how much of it repeats strings found elsewhere, and a digest of what remains."""
+    return remove_repeated_text(_table(spark, base, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Per document, how many secrets of each basic kind it holds and where all secrets stand."""
+    names = F.array(*[F.lit(rule.kind) for rule in RULES])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{RULES[kind].kind}")
+
+    basic = F.filter("spans", lambda s: s["kind"] < 3)
+    return find_secrets(_table(spark, base, "documents")).select(
+        "doc_id", *map(count, range(3)), F.sha2(listed(basic), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def embedding_components(spark: SparkSession, base: str) -> DataFrame:
+    """Per embedding, its near duplicates and whether it stands for its group."""
+    return link_embeddings(_table(spark, base, "embeddings"))
