@@ -17,8 +17,10 @@ from .cover_tree import link_embeddings
 from .decontamination import find_benchmark_passages
 from .jaccard import link_near_copies
 from .mixing import mix_sources
+from .quality import score_quality
 from .repeated_text import remove_repeated_text
 from .secrets import RULES, find_secrets
+from .sentence_runs import repeated_passages
 from .tokens import read_token_files, read_vocabulary, write_token_files
 from .toxicity import REJECT, fit_toxicity, score_toxicity
 
@@ -97,3 +99,13 @@ def secret_spans(spark: SparkSession, base: str) -> DataFrame:
 def embedding_components(spark: SparkSession, base: str) -> DataFrame:
     """Per embedding, its near duplicates and whether it stands for its group."""
     return link_embeddings(_table(spark, base, "embeddings"))
+
+
+def repeated_sentence_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Passages of documents that stand in an earlier document or place."""
+    return repeated_passages(_table(spark, base, "documents"))
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Per document, a quality score learned from overlapping rules."""
+    return score_quality(_table(spark, base, "documents"))
