@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +34,7 @@ from .words import mix, powers, signed, slices, text_bytes
 LENGTH = 400
 GRAM = 16
 SPREAD = 192  # an anchor stands in for the strings that start up to this many bytes before it
+SLICE = 1 << 20  # bytes of text hashed at a time, as every byte takes a few hundred bytes of numbers
 STEPS = (192, 24, 1)  # strings per range, pass by pass
 
 _BASE = 0xC2B2AE3D27D4EB4F
@@ -104,7 +105,7 @@ def _range_finder(known: list[Broadcast]):
     ``known`` holds a bitmap of open cores per earlier pass.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             data, bounds = text_bytes(batch.column("text"))
             substrings = _Substrings(data)
             anchors, owner = _anchors(substrings, bounds)
@@ -138,7 +139,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     spark, known, found = texts.sparkSession, [], []
     for step in STEPS:
         cells = in_batches(texts, _range_finder(list(known)),
-                           "digest long, start int, end int, core long, reach long").persist()
+                           "digest long, start int, end int, core long, reach long").persist(
+            StorageLevel.DISK_ONLY)
         company = reliable_checkpoint(cells.join(_repeated(cells, "core"), "core"))
         cells.unpersist()
         if step == 1:
