@@ -173,6 +173,9 @@ def link_embeddings(embeddings: DataFrame, cosine: float = COSINE, block: int =
     paired = (dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("length", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"),
                       "block", "digest", "weight", "vector"))
+    # a fixed number of tasks: few rows, but much work for each
+    tasks = int(embeddings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    paired = paired.repartition(tasks, "length", "low", "high")
     ship_package(embeddings.sparkSession)
     found = reliable_checkpoint(paired.groupBy("length", "low", "high").applyInArrow(
         lambda table: _compare(table, cosine), "digest long, links long, first long"))
