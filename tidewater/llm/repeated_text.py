@@ -6,8 +6,8 @@ radix sort finds them digit by digit, most significant first, and goes on only
 with suffixes that still have company.
 
 Two reductions keep the sort small.  Strings are represented by anchors: the
-byte position whose short hash is the smallest among its neighbours, which
-every copy of a string has at the same place.  And an anchor's strings are
+byte position whose short hash is the smallest in the string's first part, which
+every copy of the string has at the same place.  And an anchor's strings are
 first judged by ranges: the bytes that all strings of a range have in common
 (its core) must repeat, and once everything the range touches (its reach)
 repeats, all its strings do.  Only undecided ranges are split further, down to
@@ -35,7 +35,7 @@ LENGTH = 400
 GRAM = 16
 SPREAD = 192  # an anchor stands in for the strings that start up to this many bytes before it
 SLICE = 1 << 20  # bytes of text hashed at a time, as every byte takes a few hundred bytes of numbers
-STEPS = (192, 24, 1)  # strings per range, pass by pass
+STEPS = (192, 16, 1)  # strings per range, pass by pass
 
 _BASE = 0xC2B2AE3D27D4EB4F
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -54,29 +54,42 @@ class _Substrings:
         return mix((self.sums[ends] - self.sums[starts]) * self.shift[starts])
 
 
-def _lowest(values: np.ndarray, span: int, pick=np.minimum) -> np.ndarray:
-    """The smallest (or with ``np.maximum`` the largest) of each ``span`` neighbours."""
+def _lowest(values: np.ndarray, span: int) -> np.ndarray:
+    """The smallest of each ``span`` neighbours."""
     out, width = values, 1
     while width < span:
         step = min(width, span - width)
-        out = pick(out[:-step], out[step:])
+        out = np.minimum(out[:-step], out[step:])
         width += step
     return out
 
 
-def _anchors(substrings: _Substrings, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Anchor positions and the text of each; texts shorter than a string have none."""
+def _anchors(substrings: _Substrings, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors, the text of each, and how near and far before it its strings start.
+
+    Every string has one anchor: the first of the smallest grams among those
+    that start in its first ``SPREAD`` bytes.
+    """
     size = len(substrings.sums) - 1
-    if size < GRAM + SPREAD:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if size < LENGTH:
+        return (np.zeros(0, np.int64),) * 4
     at = np.arange(size - GRAM + 1)
-    grams = substrings(at, at + GRAM)
-    edge = np.zeros(SPREAD - 1, np.uint64)
-    picked = _lowest(np.concatenate([edge, _lowest(grams, SPREAD), edge]), SPREAD, np.maximum) == grams
-    found = np.flatnonzero(picked)
-    owner = np.searchsorted(bounds, found, side="right") - 1
-    long_enough = bounds[owner + 1] - bounds[owner] >= LENGTH
-    return found[long_enough], owner[long_enough]
+    place = np.uint64((1 << size.bit_length()) - 1)
+    lowest = _lowest(substrings(at, at + GRAM) & ~place | at.astype(np.uint64), SPREAD)[:size - LENGTH + 1]
+    anchor = (lowest & place).astype(np.int64)
+    edge = np.zeros(len(anchor) + 1, bool)  # where a run of strings with the same anchor and text begins
+    edge[0] = edge[-1] = True
+    edge[1:-1] = anchor[1:] != anchor[:-1]
+    edge[bounds[bounds <= len(anchor)]] = True
+    ends = bounds[1:] - LENGTH + 1  # strings that start here or later leave the text
+    edge[ends[(ends >= 0) & (ends <= len(anchor))]] = True
+    runs = np.flatnonzero(edge)
+    start, last = runs[:-1], runs[1:] - 1
+    owner = np.searchsorted(bounds, start, side="right") - 1
+    inside = start + LENGTH <= bounds[owner + 1]
+    start, last, owner = start[inside], last[inside], owner[inside]
+    found = anchor[start]
+    return found, owner, found - last, found - start
 
 
 def _ranges(substrings: _Substrings, anchors: np.ndarray, first: np.ndarray, last: np.ndarray, low: np.ndarray,
@@ -99,57 +112,72 @@ def _ranges(substrings: _Substrings, anchors: np.ndarray, first: np.ndarray, las
     return core, reach, inside
 
 
-def _range_finder(known: list[Broadcast]):
+_CELL = "digest long, start int, end int, core long, reach long, cell long"
+
+
+def _range_finder(scanned: Broadcast, known: list[Broadcast]):
     """Emit the ranges of pass ``len(known)``: those within ranges that every earlier pass left open.
 
-    ``known`` holds a bitmap of open cores per earlier pass.
+    ``scanned`` is a bitmap of the rows to read, one for each distinct text;
+    ``known`` holds a bitmap of open ranges per earlier pass.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=SLICE):
-            data, bounds = text_bytes(batch.column("text"))
-            substrings = _Substrings(data)
-            anchors, owner = _anchors(substrings, bounds)
-            low = np.zeros(len(anchors), np.int64)
-            for depth in range(len(known) + 1):
-                if depth:
-                    pieces = STEPS[depth - 1] // STEPS[depth]
-                    low = (low[:, None] + np.arange(pieces) * STEPS[depth]).ravel()
-                    anchors, owner = np.repeat(anchors, pieces), np.repeat(owner, pieces)
+        for whole_batch in batches:
+            rows = whole_batch.column("row").to_numpy().view(np.uint64)
+            for batch in slices([whole_batch.filter(pa.array(may_contain(scanned.value, rows)))], limit=SLICE):
+                data, bounds = text_bytes(batch.column("text"))
+                substrings, all_digests = _Substrings(data), batch.column("digest").to_numpy()
+                anchors, owner, near, far = _anchors(substrings, bounds)
+                low = np.zeros(len(anchors), np.int64)
+                for depth in range(len(known) + 1):
+                    step = STEPS[depth]
+                    if depth:
+                        pieces = STEPS[depth - 1] // step
+                        low = (low[:, None] + np.arange(pieces) * step).ravel()
+                        anchors, owner, near, far = (np.repeat(x, pieces) for x in (anchors, owner, near, far))
+                        own = (low <= far) & (low + step > near)
+                        anchors, owner, near, far, low = (x[own] for x in (anchors, owner, near, far, low))
+                    first, last, digests = bounds[owner], bounds[owner + 1], all_digests[owner]
+                    core, reach, kept = _ranges(substrings, anchors, first, last, low, step)
+                    cell = mix(digests.view(np.uint64) + mix(((anchors - first) * SPREAD + low).astype(np.uint64)))
+                    if depth < len(known):
+                        kept &= may_contain(known[depth].value, cell)
+                    anchors, owner, near, far, low, core, reach, cell, digests = (
+                        x[kept] for x in (anchors, owner, near, far, low, core, reach, cell, digests))
                 first, last = bounds[owner], bounds[owner + 1]
-                core, reach, kept = _ranges(substrings, anchors, first, last, low, STEPS[depth])
-                if depth < len(known):
-                    kept &= may_contain(known[depth].value, core)
-                anchors, owner, low, core, reach = (x[kept] for x in (anchors, owner, low, core, reach))
-            first, last = bounds[owner], bounds[owner + 1]
-            digests = batch.column("digest").to_numpy(zero_copy_only=False)[owner]
-            start = np.maximum(anchors - low - STEPS[len(known)] + 1, first) - first
-            end = np.minimum(anchors - low + LENGTH, last) - first
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(digests, pa.int64()), pa.array(start, pa.int32()), pa.array(end, pa.int32()),
-                 pa.array(signed(core)), pa.array(signed(reach))], ["digest", "start", "end", "core", "reach"])
+                start = np.maximum(anchors - low - STEPS[len(known)] + 1, first) - first
+                end = np.minimum(anchors - low + LENGTH, last) - first
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(digests), pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(signed(core)),
+                     pa.array(signed(reach)), pa.array(signed(cell))], ["digest", "start", "end", "core", "reach", "cell"])
     return find
 
 
-def _repeated(cells: DataFrame, key: str) -> DataFrame:
-    return cells.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1").select(key)
-
-
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """Stretches of repeated strings: digest, start, end (bytes).  They may overlap or repeat."""
-    spark, known, found = texts.sparkSession, [], []
+    """Stretches of repeated strings: digest, start, end (bytes).  They may overlap or repeat.
+
+    ``texts`` has text, digest (equal for equal texts) and row (a hash per row).
+    """
+    spark, known = texts.sparkSession, []
+    same = reliable_checkpoint(texts.groupBy("digest").agg(
+        F.min("row").alias("row"), F.count("*").alias("copies"), F.max(F.octet_length("text")).alias("bytes")))
+    scanned = spark.sparkContext.broadcast(hash_bitmap(same.select("row")))
+    found = [same.where((F.col("copies") > 1) & (F.col("bytes") >= LENGTH)).select(
+        "digest", F.lit(0).alias("start"), F.col("bytes").alias("end"))]
     for step in STEPS:
-        cells = in_batches(texts, _range_finder(list(known)),
-                           "digest long, start int, end int, core long, reach long").persist(
-            StorageLevel.DISK_ONLY)
-        company = reliable_checkpoint(cells.join(_repeated(cells, "core"), "core"))
+        cells = in_batches(texts, _range_finder(scanned, list(known)), _CELL).persist(StorageLevel.DISK_ONLY)
+        cells.count()  # both sides of the join read what is stored
+        repeated = cells.groupBy("core").agg(F.count("*").alias("_n")).where("_n > 1").select("core")
+        company = reliable_checkpoint(cells.join(repeated, "core"))
         cells.unpersist()
         if step == 1:
             found.append(company)
             break
-        whole = _repeated(company, "reach")
-        found.append(company.join(whole, "reach", "left_semi"))
-        known.append(spark.sparkContext.broadcast(hash_bitmap(
-            company.join(whole, "reach", "left_anti").select("core"))))
+        whole = company.groupBy("reach").agg(F.count("*").alias("_n"), F.min("cell").alias("cell")).where("_n > 1")
+        found.append(company.join(whole.select("reach"), "reach", "left_semi"))
+        # one range stands for all that repeat it whole
+        left = company.join(whole.select("reach"), "reach", "left_anti").select("cell").union(whole.select("cell"))
+        known.append(spark.sparkContext.broadcast(hash_bitmap(left)))
     return functools.reduce(DataFrame.union, [f.select("digest", "start", "end").distinct() for f in found])
 
 
@@ -164,8 +192,8 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     under 400 bytes stay whole.  Rows that share an id count as documents of
     their own.
     """
-    texts = texts_of(docs).withColumn("digest", F.xxhash64("text"))
-    spans = (repeated_spans(texts.select("text", "digest")).groupBy("digest")
+    texts = texts_of(docs).withColumn("digest", F.xxhash64("text")).withColumn("row", F.xxhash64("digest", "doc_id"))
+    spans = (repeated_spans(texts.select("text", "digest", "row")).groupBy("digest")
              .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
