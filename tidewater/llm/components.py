@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from tidewater.session import reliable_checkpoint
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one link only and none leads on from a smallest node."""
+    ends = edges.select(F.col("a").alias("node")).union(edges.select("b").distinct())
+    return ends.groupBy("node").agg(F.count("*").alias("times")).where("times > 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Map every linked node to the smallest node it reaches: node, component.
 
@@ -15,30 +21,18 @@ def components(links: DataFrame) -> DataFrame:
     neighbour, in turn from larger and from smaller nodes, until every node
     hangs on its component's smallest one; that takes a number of rounds that
     grows with the logarithm of the links.  Each round is a grouped minimum and
-    a join; nothing but a checksum reaches the driver.
+    a join; the driver only learns whether another one is needed.
     """
-    def both_ways(edges: DataFrame) -> DataFrame:
-        return edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-
-    def state(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
     edges = reliable_checkpoint(links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = state(edges)
-    while before[0]:
-        around = both_ways(edges)
+    while not _settled(edges):
+        around = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         edges = (around.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .distinct())
         lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
-        rewired = edges.join(lowest, "a")
         edges = reliable_checkpoint(
-            rewired.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+            edges.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
             .union(lowest.select("a", F.col("low").alias("b"))).distinct())
-        after = state(edges)
-        if after == before:
-            break
-        before = after
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

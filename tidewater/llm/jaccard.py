@@ -134,12 +134,11 @@ def _left_over(kept: DataFrame, members: DataFrame, parts: DataFrame, sets: Data
     keyed = reliable_checkpoint(keyed.join(mixed, "key"))
     placed = reliable_checkpoint(placed.join(keyed.select("group").distinct(), "group", "left_semi"))
 
-    held = placed.join(sets, "set").select("set", "size", "component", F.explode("shingles").alias("shingle"))
+    held = placed.join(sets, "set").select("set", "component", F.explode("shingles").alias("shingle"))
     crossing = (held.groupBy("shingle").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
                 .where("_low <> _high").select("shingle"))
-    able = (held.join(crossing, "shingle").groupBy("set", "size").agg(F.count("*").alias("_n"))
-            .where(F.col("_n") * 100 >= F.col("size") * percent).select("set"))
-    found = reliable_checkpoint(placed.join(able, "set"))
+    shared = held.select("set", "shingle").join(crossing, "shingle").groupBy("set").agg(F.count("*").alias("_n"))
+    found = reliable_checkpoint(placed.join(shared, "set").where(F.col("_n") * 100 >= F.col("size") * percent).drop("_n"))
     holders = found.select("group", "set").join(keyed, "group").select("key", "set")
     hubs = holders.groupBy("key").agg(F.min("set").alias("b"))
     related = components(holders.join(hubs, "key").select(F.col("set").alias("a"), "b")).select(
@@ -210,7 +209,7 @@ def link_near_copies(docs: DataFrame, shingle: int = SHINGLE, percent: int = PER
     groups = filled.groupBy("size", "prefix").agg(F.min("set").alias("group"), F.min_by("keys", "set").alias("keys"))
     posts = groups.select("group", "size", F.explode("keys").alias("key"))
     repeated = posts.groupBy("key").agg(F.count("*").alias("_holders")).where("_holders > 1")
-    kept = reliable_checkpoint(posts.join(repeated, "key"))
+    kept = posts.join(repeated, "key")
     enough = kept.groupBy("group", "size").agg(F.count("*").alias("_n"), F.sum("_holders").alias("weight")).where(
         F.col("_n") >= F.when(F.col("size") > keys // 2, SHARED_KEYS).otherwise(1)).select("group", "weight")
     kept = reliable_checkpoint(kept.join(enough, "group").select("key", "group", "weight"))
