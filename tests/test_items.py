@@ -90,3 +90,13 @@ def test_price_changes_across_hour_buckets(spark):
     obs = spark.createDataFrame(rows, "item_code string, response_id long, requested_at timestamp, item_price long")
     got = sorted((r.response_id, r.previous_price, r.item_price) for r in items.price_changes(obs).collect())
     assert got == [(3, 100, 120), (5, 120, None), (6, None, 90)]
+
+
+def test_an_odd_number_becomes_null_and_its_response_stays(spark):
+    # Made-up response body for the test.
+    import json
+    prices = [10, 10.5, 10.0, "12", "n/a", None]
+    body = json.dumps({"hits": 6, "Items": [{"Item": {"itemCode": str(i), "itemPrice": p}} for i, p in enumerate(prices)]})
+    df = spark.createDataFrame([(1, "item_search", 200, body)], "response_id long, endpoint string, status int, body string")
+    got = {r.position: r.item_price for r in items.item_rows(df).collect()}
+    assert got == {0: 10, 1: None, 2: 10, 3: 12, 4: None, 5: None}

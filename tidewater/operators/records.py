@@ -25,6 +25,19 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
                        {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 
 
+def number(text: Column, kind: T.DataType) -> Column:
+    """A JSON value read as text, as ``kind``; NULL if it is no such number.
+
+    Whole numbers may be written as 12, 12.0 or "12".  Text stays as it is.
+    """
+    if isinstance(kind, T.StringType):
+        return text
+    if isinstance(kind, T.DoubleType):
+        return text.try_cast(kind)
+    exact = text.try_cast("decimal(38,10)")
+    return F.when(exact == F.floor(exact), exact).try_cast(kind)
+
+
 def json_problem(text: Column, parsed: Column) -> Column:
     """Reason a parsed document is unusable, or NULL when it is a JSON object."""
     return (F.when(text.isNull(), F.lit("null body"))

@@ -32,14 +32,16 @@ def flower_frame(spark: SparkSession, base: str) -> DataFrame:
                      .alias("features"), F.col("species").alias("label"))
 
 
+EMBEDDING_LENGTH = 64
+
+
 def embedding_frame(spark: SparkSession, base: str) -> tuple[DataFrame, int]:
-    """Embeddings as (vec_id, features, label); rows without a vector of the common
-    length or without a label are not samples and are left out."""
+    """Embeddings as (vec_id, features, label); rows without a label or a whole vector of
+    ``EMBEDDING_LENGTH`` numbers are not samples and are left out."""
     emb = read_table(spark, base, "embeddings")
-    first = emb.filter(F.col("embedding").isNotNull()).select(F.size("embedding")).first()
-    dim = first[0] if first else 0
+    dim = EMBEDDING_LENGTH
     usable = emb.filter(F.col("label").isNotNull() & (F.size("embedding") == dim)
-                        & ~F.exists("embedding", lambda x: x.isNull()))
+                        & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x)))
     return usable.select("vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("features"),
                          "label"), dim
 

@@ -28,9 +28,10 @@ ITEM_FIELDS: list[tuple[str, T.DataType]] = [
 ]
 ITEM_COLUMNS = ["response_id", "position"] + [records.snake_case(n) for n, _ in ITEM_FIELDS]
 
-_ITEM = T.StructType([T.StructField(n, t) for n, t in ITEM_FIELDS])
+# Every field is read as text and cast on its own, so one odd number never spoils its response.
+_ITEM = T.StructType([T.StructField(n, T.StringType()) for n, _ in ITEM_FIELDS])
 ITEM_BODY = T.StructType([
-    T.StructField("hits", T.LongType()),
+    T.StructField("hits", T.StringType()),
     T.StructField("Items", T.ArrayType(T.StructType([T.StructField("Item", _ITEM)]))),
 ])
 
@@ -61,7 +62,8 @@ def items_from_parsed(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     """Item rows from :func:`parsed_item_responses` output (usable responses only)."""
     usable = parsed.filter(F.col("problem").isNull()).select("response_id", *keep, "doc")
     exploded = records.explode_elements(usable, F.col("doc.Items"), "position", "element")
-    fields = [F.col("element.Item")[name].alias(records.snake_case(name)) for name, _ in ITEM_FIELDS]
+    fields = [records.number(F.col("element.Item")[name], kind).alias(records.snake_case(name))
+              for name, kind in ITEM_FIELDS]
     return exploded.select("response_id", F.col("position").cast("int").alias("position"),
                            *fields, *keep)
 
@@ -144,7 +146,7 @@ def search_items(items: DataFrame, keyword: str, min_price: int | None = None,
 
 def keyword_search(spark: SparkSession, base: str, keyword: str = "towel",
                    min_price: int | None = 10000, max_price: int | None = None,
-                   shops: list[str] | None = None, count: int | None = 100) -> DataFrame:
+                   shops: list[str] | None = None, count: int | None = None) -> DataFrame:
     return search_items(load_items(spark, base), keyword, min_price, max_price, shops, count)
 
 
@@ -172,7 +174,7 @@ def row_count(spark: SparkSession, base: str) -> DataFrame:
     usable = usable_item_responses(read_table(spark, base, "api_responses"))
     n_items = F.when(F.col("doc.Items").isNull(), F.lit(0)).otherwise(F.size(F.col("doc.Items")))
     return usable.select("response_id", n_items.cast("long").alias("n_items"),
-                         F.col("doc.hits").alias("hits"))
+                         records.number(F.col("doc.hits"), T.LongType()).alias("hits"))
 
 
 def unwrap_items(spark: SparkSession, base: str) -> DataFrame:
@@ -347,7 +349,7 @@ SELECT row_number() OVER (ORDER BY response_id, position) AS rank, response_id,
 FROM item_rows
 WHERE (coalesce(contains(item_name, 'towel'), false) OR coalesce(contains(item_caption, 'towel'), false))
   AND item_price IS NOT NULL AND item_price >= 10000
-ORDER BY response_id, position LIMIT 100"""
+ORDER BY response_id, position"""
 
 SORT_BY_PRICE_SQL = f"""WITH {ITEM_ROWS_SQL}
 SELECT row_number() OVER (ORDER BY item_price ASC NULLS LAST, response_id, position) AS sort_rank,

@@ -3,8 +3,7 @@
 Every search starts at page 1.  Each round requests the next page of every
 unfinished search at once (one distributed fetch per round, never a loop
 over rows), stores what came back, and keeps only the searches whose answer
-says more results exist.  The loop ends when no search is left or after
-``max_pages`` rounds.
+says more results exist.  The loop ends when no search is left.
 
 The fetch step is a function ``DataFrame -> DataFrame`` from requests
 ``(endpoint, query, page)`` to responses ``(endpoint, query, page,
@@ -15,6 +14,7 @@ responses (a join), and :func:`client_service` calls an injected client.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +35,9 @@ REQUEST_KEY = ["endpoint", "query", "page"]
 
 
 def stored_service(responses: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Answer requests from stored responses; an unstored page answers with NULL status."""
-    stored = responses.dropDuplicates(REQUEST_KEY).select(*REQUEST_KEY, "response_id", "status", "body")
+    """Answer requests from the latest stored response of each page; an unstored page answers with NULL status."""
+    answer = F.max_by(F.struct("response_id", "status", "body"), F.struct("requested_at", "response_id"))
+    stored = responses.groupBy(*REQUEST_KEY).agg(answer.alias("_latest")).select(*REQUEST_KEY, "_latest.*")
 
     def fetch(requests: DataFrame) -> DataFrame:
         return requests.join(stored, REQUEST_KEY, "left")
@@ -72,10 +73,10 @@ def paging_state(answers: DataFrame) -> DataFrame:
 
 
 def page_searches(spark: SparkSession, searches: DataFrame, fetch: Callable[[DataFrame], DataFrame],
-                  out: str, max_pages: int = 20) -> DataFrame:
-    """Walk the pages of every (endpoint, query) search; returns one row per requested page."""
+                  out: str) -> DataFrame:
+    """Walk the pages of every (endpoint, query) search until none has more; one row per requested page."""
     frontier = searches.select("endpoint", "query").distinct().withColumn("page", F.lit(1))
-    for round_no in range(1, max_pages + 1):
+    for round_no in count(1):
         answers = paging_state(fetch(frontier)).withColumn("round", F.lit(round_no))
         answers.write.mode("overwrite").parquet(f"{out}/round={round_no}")
         stored = spark.read.parquet(f"{out}/round={round_no}")
@@ -86,8 +87,8 @@ def page_searches(spark: SparkSession, searches: DataFrame, fetch: Callable[[Dat
     return pages.select(*REQUEST_KEY, "response_id", "status", "n_results", "has_more")
 
 
-def search_result_paging(spark: SparkSession, base: str, max_pages: int = 20) -> DataFrame:
+def search_result_paging(spark: SparkSession, base: str) -> DataFrame:
     """Page through every stored search, answering from the stored responses."""
     responses = read_table(spark, base, "api_responses")
     out = work_path(spark, "search_result_paging", table_path(base, "api_responses"))
-    return page_searches(spark, responses, stored_service(responses), out, max_pages)
+    return page_searches(spark, responses, stored_service(responses), out)

@@ -84,7 +84,8 @@ def swap_coordinates(spark: SparkSession, base: str) -> DataFrame:
 
 def route_summary_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per origin and destination name: usable routes and mean distance and duration."""
-    routes = parsed_routes(spark, base).filter(F.col("problem").isNull())
+    routes = parsed_routes(spark, base).filter(
+        records.json_problem(F.col("body"), F.col("doc")).isNull() & (F.size("doc.routes") > 0))
     first = F.get(F.col("doc.routes"), 0)["summary"]
     return routes.groupBy("origin_name", "dest_name").agg(
         F.count(F.lit(1)).alias("n_routes"), F.avg(first["distance"]).alias("avg_distance"),
@@ -94,8 +95,7 @@ def route_summary_stats(spark: SparkSession, base: str) -> DataFrame:
 ROUTE_SUMMARY_STATS_SQL = """
 WITH u AS (SELECT * FROM route_responses
            WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'),
-v AS (SELECT * FROM u WHERE json_extract(body, '$.error') IS NULL
-        AND json_type(json_extract(body, '$.routes')) = 'ARRAY' AND json_array_length(json_extract(body, '$.routes')) > 0)
+v AS (SELECT * FROM u WHERE json_type(json_extract(body, '$.routes')) = 'ARRAY' AND json_array_length(json_extract(body, '$.routes')) > 0)
 SELECT origin_name, dest_name, count(*) AS n_routes,
        avg(CAST(json_extract_string(body, '$.routes[0].summary.distance') AS DOUBLE)) AS avg_distance,
        avg(CAST(json_extract_string(body, '$.routes[0].summary.duration') AS DOUBLE)) AS avg_duration

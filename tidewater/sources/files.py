@@ -104,8 +104,8 @@ def bulk_write(df: DataFrame, make_writer, batch_size: int = 200) -> DataFrame:
     """Hand rows to an external system in batches, one writer per partition.
 
     ``make_writer()`` returns ``writer(records: list[dict]) -> None``.  Returns
-    (partition, batches, rows, error) per partition; a failing batch is
-    reported and the partition stops there.  Writers should upsert on a
+    (partition, batches, rows, error) per partition; the latest failure is
+    reported and later batches are still sent.  Writers should upsert on a
     stable key, because a re-run task sends its batches again.
     """
     import pandas as pd
@@ -121,14 +121,14 @@ def bulk_write(df: DataFrame, make_writer, batch_size: int = 200) -> DataFrame:
         for pdf in batches:
             for rec in pdf.to_dict("records"):
                 pending.append(rec)
-                if len(pending) >= batch_size and error is None:
+                if len(pending) >= batch_size:
                     try:
                         writer(pending)
                         sent, rows = sent + 1, rows + len(pending)
                     except Exception as exc:
                         error = f"{type(exc).__name__}: {exc}"
                     pending = []
-        if pending and error is None:
+        if pending:
             try:
                 writer(pending)
                 sent, rows = sent + 1, rows + len(pending)
