@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import reliable_checkpoint
+from .tables import stored
 
 
 def _settled(edges: DataFrame) -> bool:
@@ -23,7 +23,7 @@ def components(links: DataFrame) -> DataFrame:
     grows with the logarithm of the links.  Each round is a grouped minimum and
     a join; the driver only learns whether another one is needed.
     """
-    edges = reliable_checkpoint(links.where("a <> b").select(
+    edges = stored(links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while not _settled(edges):
         around = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -31,7 +31,7 @@ def components(links: DataFrame) -> DataFrame:
         edges = (around.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .distinct())
         lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
-        edges = reliable_checkpoint(
+        edges = stored(
             edges.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
             .union(lowest.select("a", F.col("low").alias("b"))).distinct())
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

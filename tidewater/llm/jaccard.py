@@ -26,10 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import reliable_checkpoint, ship_package
+from tidewater.session import ship_package
 
 from .components import components
-from .tables import hash_bitmap, in_batches, may_contain, texts_of
+from .tables import hash_bitmap, in_batches, may_contain, stored, texts_of
 from .words import SPACED, Words, mix, ragged, sequences, signed, slices
 
 SHINGLE = 5
@@ -131,14 +131,14 @@ def _left_over(kept: DataFrame, members: DataFrame, parts: DataFrame, sets: Data
     spans = placed.groupBy("group").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
     mixed = (keyed.join(spans, "group").groupBy("key").agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
              .where("_low <> _high").select("key"))
-    keyed = reliable_checkpoint(keyed.join(mixed, "key"))
-    placed = reliable_checkpoint(placed.join(keyed.select("group").distinct(), "group", "left_semi"))
+    keyed = stored(keyed.join(mixed, "key"))
+    placed = stored(placed.join(keyed.select("group").distinct(), "group", "left_semi"))
 
     held = placed.join(sets, "set").select("set", "component", F.explode("shingles").alias("shingle"))
     crossing = (held.groupBy("shingle").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
                 .where("_low <> _high").select("shingle"))
     shared = held.select("set", "shingle").join(crossing, "shingle").groupBy("set").agg(F.count("*").alias("_n"))
-    found = reliable_checkpoint(placed.join(shared, "set").where(F.col("_n") * 100 >= F.col("size") * percent).drop("_n"))
+    found = stored(placed.join(shared, "set").where(F.col("_n") * 100 >= F.col("size") * percent).drop("_n"))
     holders = found.select("group", "set").join(keyed, "group").select("key", "set")
     hubs = holders.groupBy("key").agg(F.min("set").alias("b"))
     related = components(holders.join(hubs, "key").select(F.col("set").alias("a"), "b")).select(
@@ -203,7 +203,7 @@ def link_near_copies(docs: DataFrame, shingle: int = SHINGLE, percent: int = PER
     """
     if percent < PERCENT:
         raise ValueError(f"links below {PERCENT}% need other prefix keys")
-    read = reliable_checkpoint(_signatures(docs, shingle, keys))
+    read = stored(_signatures(docs, shingle, keys))
     filled = read.where("size > 0").withColumn(
         "prefix", F.when(F.size("keys") > 0, F.xxhash64("keys")).otherwise(F.col("set")))
     groups = filled.groupBy("size", "prefix").agg(F.min("set").alias("group"), F.min_by("keys", "set").alias("keys"))
@@ -212,14 +212,14 @@ def link_near_copies(docs: DataFrame, shingle: int = SHINGLE, percent: int = PER
     kept = posts.join(repeated, "key")
     enough = kept.groupBy("group", "size").agg(F.count("*").alias("_n"), F.sum("_holders").alias("weight")).where(
         F.col("_n") >= F.when(F.col("size") > keys // 2, SHARED_KEYS).otherwise(1)).select("group", "weight")
-    kept = reliable_checkpoint(kept.join(enough, "group").select("key", "group", "weight"))
+    kept = stored(kept.join(enough, "group").select("key", "group", "weight"))
 
     members = (filled.groupBy("size", "prefix", "set").agg(F.min("doc_id").alias("doc_id")))
     heads = members.groupBy("size", "prefix").agg(F.min("set").alias("group"), F.count("*").alias("_sets"))
     members = members.join(heads, ["size", "prefix"]).select("set", "doc_id", "size", "group", "_sets")
-    members = reliable_checkpoint(members.join(kept.select("group", F.lit(True).alias("_kept")).distinct(), "group", "left")
+    members = stored(members.join(kept.select("group", F.lit(True).alias("_kept")).distinct(), "group", "left")
                                   .where("_kept or _sets > 1").drop("_kept"))
-    sets = reliable_checkpoint(_whole_sets(docs, members, shingle))
+    sets = stored(_whole_sets(docs, members, shingle))
 
     # every set against its group's first set and the first sets of the groups that lead its keys;
     # the group with the most company leads, as the original does among its altered copies
@@ -227,7 +227,7 @@ def link_near_copies(docs: DataFrame, shingle: int = SHINGLE, percent: int = PER
     led = kept.join(leaders, "key").where("group <> lead").select("group", "lead").distinct()
     own = members.select(F.col("set").alias("a"), F.col("group").alias("b")).where("a <> b")
     first = members.join(led, "group").select(F.col("set").alias("a"), F.col("lead").alias("b"))
-    links = reliable_checkpoint(_linked(first.union(own).distinct(), sets, percent))
+    links = stored(_linked(first.union(own).distinct(), sets, percent))
     parts = components(links)
 
     parts = components(links.union(_left_over(kept, members, parts, sets, percent)))

@@ -26,9 +26,7 @@ from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import reliable_checkpoint
-
-from .tables import hash_bitmap, in_batches, may_contain, texts_of
+from .tables import hash_bitmap, in_batches, may_contain, stored, texts_of
 from .words import mix, powers, signed, slices, text_bytes
 
 LENGTH = 400
@@ -159,7 +157,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     ``texts`` has text, digest (equal for equal texts) and row (a hash per row).
     """
     spark, known = texts.sparkSession, []
-    same = reliable_checkpoint(texts.groupBy("digest").agg(
+    same = stored(texts.groupBy("digest").agg(
         F.min("row").alias("row"), F.count("*").alias("copies"), F.max(F.octet_length("text")).alias("bytes")))
     scanned = spark.sparkContext.broadcast(hash_bitmap(same.select("row")))
     found = [same.where((F.col("copies") > 1) & (F.col("bytes") >= LENGTH)).select(
@@ -168,7 +166,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         cells = in_batches(texts, _range_finder(scanned, list(known)), _CELL).persist(StorageLevel.DISK_ONLY)
         cells.count()  # both sides of the join read what is stored
         repeated = cells.groupBy("core").agg(F.count("*").alias("_n")).where("_n > 1").select("core")
-        company = reliable_checkpoint(cells.join(repeated, "core"))
+        company = stored(cells.join(repeated, "core"))
         cells.unpersist()
         if step == 1:
             found.append(company)

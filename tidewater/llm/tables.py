@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gc
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewater.session import ship_package
+from tidewater.session import reliable_checkpoint, ship_package
 
 BITMAP_BITS = 27  # 16 MB, whatever the number of hashes
 
@@ -23,6 +25,18 @@ def in_batches(df: DataFrame, function, schema: str | StructType) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` as a reliable checkpoint, once the shuffle files of finished steps are released.
+
+    Spark deletes these files only when the driver collects the frames they
+    belong to.  A driver with memory to spare may not do so for hours, and a job
+    of many steps would keep the shuffles of them all on the executors' disks.
+    """
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return reliable_checkpoint(df)
+
+
 def hash_bitmap(hashes: DataFrame, bits: int = BITMAP_BITS) -> bytes:
     """A bitmap of fixed size with a bit set for every hash in the frame's only column.
 
