@@ -26,21 +26,21 @@ def test_item_stream_equals_batch_ingest(spark, base, tmp_path):
 def test_item_stream_batches_do_not_change_result(spark, base, tmp_path):
     folder = _split_by(base, "api_responses", "requested_at", 4, tmp_path / "landing")
     out = str(tmp_path / "out")
-    jobs.ingest_item_stream(spark, folder, out)
+    jobs.ingest_item_stream(spark, folder, out, files_per_batch=1)
     assert_same(jobs.ingested_items(spark, out), base, jobs.ITEM_RESPONSE_STREAM_INGEST_SQL)
 
 
 def test_hourly_counts_across_batches(spark, base, tmp_path):
     folder = _split_by(base, "posts", "ingested_at", 3, tmp_path / "posts")
     out = str(tmp_path / "counts")
-    jobs.count_posts_stream(spark, folder, out)
+    jobs.count_posts_stream(spark, folder, out, files_per_batch=1)
     assert_same(jobs.hourly_counts(spark, out), base, jobs.POSTS_STREAM_HOURLY_COUNTS_SQL)
 
 
 def test_listing_stream_matches_page_extraction(spark, base, tmp_path):
     folder = _split_by(base, "listing_pages", "fetched_at", 3, tmp_path / "pages")
     out = str(tmp_path / "listing")
-    jobs.ingest_listing_stream(spark, folder, out)
+    jobs.ingest_listing_stream(spark, folder, out, files_per_batch=1)
     got = rows_of(jobs.listing_history(spark, out))
     want = []
     for p in spark.read.parquet(f"{base}/listing_pages.parquet").filter("status = 200").collect():
@@ -84,3 +84,17 @@ def test_hourly_counts_state_survives_restart(spark, base, tmp_path):
     _land(folder, second, 2)
     jobs.count_posts_stream(spark, folder, out)
     assert_same(jobs.hourly_counts(spark, out), base, jobs.POSTS_STREAM_HOURLY_COUNTS_SQL)
+
+
+def test_streams_read_tables_stored_as_folders(spark, base, tmp_path):
+    root = tmp_path / "tables"
+    root.mkdir()
+    for table, column in (("api_responses", "requested_at"), ("posts", "ingested_at"), ("listing_pages", "fetched_at")):
+        _split_by(base, table, column, 3, root / f"{table}.parquet")
+    items = jobs.item_response_stream_ingest(spark, str(root), out=str(tmp_path / "items"))
+    assert_same(items, base, jobs.ITEM_RESPONSE_STREAM_INGEST_SQL)
+    posts = jobs.posts_stream_hourly_counts(spark, str(root), out=str(tmp_path / "posts"))
+    assert_same(posts, base, jobs.POSTS_STREAM_HOURLY_COUNTS_SQL)
+    whole = jobs.listing_stream_snapshot(spark, base, out=str(tmp_path / "whole"))
+    parts = jobs.listing_stream_snapshot(spark, str(root), out=str(tmp_path / "parts"))
+    assert same_rows(rows_of(parts), rows_of(whole))

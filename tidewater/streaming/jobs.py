@@ -1,6 +1,6 @@
 """Streaming ingest: item responses, listing pages and hourly post counts.
 
-Each job reads newly landed Parquet files from a folder, processes every
+Each job reads newly landed Parquet files of a table, processes every
 micro-batch with the same DataFrame code as the batch job, and writes the
 batch's output into a folder named by its batch id.  A replayed batch (after
 a restart) overwrites its own folder, and readers de-duplicate by the output
@@ -17,14 +17,20 @@ from pyspark.sql import functions as F
 from tidewater.functions.times import utc_date
 from tidewater.plans import items as item_jobs
 from tidewater.plans import listings
-from tidewater.session import literal_rows, work_path
+from tidewater.session import work_path
 from tidewater.sources.tables import SCHEMAS, table_path
 
 
-def file_stream(spark: SparkSession, folder: str, glob: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the files matching ``glob`` in ``folder`` with ``table``'s schema."""
-    return (spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+def file_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files at ``path`` (a folder or one file) with ``table``'s schema.
+
+    A batch takes all files that have arrived, or ``files_per_batch`` of them.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # as a pattern the path may name a single file, which a stream refuses otherwise
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition: list[str] | None = None) -> None:
@@ -39,25 +45,15 @@ def _run(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
-            return literal_rows(spark, [], schema)
-        raise
-
-
 # ---- item responses -------------------------------------------------------
 
-def ingest_item_stream(spark: SparkSession, folder: str, out: str, glob: str = "*.parquet",
-                       files_per_batch: int = 1) -> None:
+def ingest_item_stream(spark: SparkSession, path: str, out: str, files_per_batch: int | None = None) -> None:
     """Run the item ingest over every file not yet processed (until caught up)."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         _write_batch(item_jobs.item_rows(batch), f"{out}/items", batch_id)
         _write_batch(item_jobs.quarantine(batch), f"{out}/quarantine", batch_id)
 
-    stream = file_stream(spark, folder, glob, "api_responses", files_per_batch)
+    stream = file_stream(spark, path, "api_responses", files_per_batch)
     _run(stream.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
 
 
@@ -68,7 +64,7 @@ def ingested_items(spark: SparkSession, out: str) -> DataFrame:
 
 def item_response_stream_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     out = out or work_path(spark, "item_response_stream", table_path(base, "api_responses"))
-    ingest_item_stream(spark, base, out, glob="api_responses.parquet")
+    ingest_item_stream(spark, table_path(base, "api_responses"), out)
     return ingested_items(spark, out)
 
 
@@ -78,8 +74,7 @@ STREAM_ROOM_COLUMNS = ["page_id", "room_pos", "updated_on", "address", "station_
                        "layout", "area", "detail_url", "favourite"]
 
 
-def ingest_listing_stream(spark: SparkSession, folder: str, out: str, glob: str = "*.parquet",
-                          files_per_batch: int = 1) -> None:
+def ingest_listing_stream(spark: SparkSession, path: str, out: str, files_per_batch: int | None = None) -> None:
     """Extract rooms from newly fetched pages and append them to the dated history."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         pages = batch.filter(F.col("status") == 200).select("page_id", "html", "fetched_at")
@@ -94,7 +89,7 @@ def ingest_listing_stream(spark: SparkSession, folder: str, out: str, glob: str
         _write_batch(extracted.filter(F.col("error").isNotNull()).select("page_id", "error"),
                      f"{out}/page_errors", batch_id)
 
-    stream = file_stream(spark, folder, glob, "listing_pages", files_per_batch)
+    stream = file_stream(spark, path, "listing_pages", files_per_batch)
     _run(stream.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
 
 
@@ -105,21 +100,21 @@ def listing_history(spark: SparkSession, out: str) -> DataFrame:
 
 def listing_stream_snapshot(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     out = out or work_path(spark, "listing_stream", table_path(base, "listing_pages"))
-    ingest_listing_stream(spark, base, out, glob="listing_pages.parquet")
+    ingest_listing_stream(spark, table_path(base, "listing_pages"), out)
     return listing_history(spark, out)
 
 
 # ---- hourly post counts ---------------------------------------------------
 
-def count_posts_stream(spark: SparkSession, folder: str, out: str, glob: str = "*.parquet",
-                       lateness: str = "11 days", files_per_batch: int = 1) -> None:
+def count_posts_stream(spark: SparkSession, path: str, out: str, lateness: str = "11 days",
+                       files_per_batch: int | None = None) -> None:
     """Running distinct-post counts per author and posting hour.
 
     Redelivered posts are dropped by post_id within the lateness bound
     (``dropDuplicatesWithinWatermark``) and the counts are kept in checkpointed
     state; each batch emits the updated running counts.
     """
-    posts = file_stream(spark, folder, glob, "posts", files_per_batch)
+    posts = file_stream(spark, path, "posts", files_per_batch)
     counts = (posts.withWatermark("posted_at", lateness)
               .dropDuplicatesWithinWatermark(["post_id"])
               .groupBy("author_id", F.window("posted_at", "1 hour").alias("w"))
@@ -141,7 +136,7 @@ def hourly_counts(spark: SparkSession, out: str) -> DataFrame:
 def posts_stream_hourly_counts(spark: SparkSession, base: str, lateness: str = "11 days",
                                out: str | None = None) -> DataFrame:
     out = out or work_path(spark, "posts_stream_hourly", table_path(base, "posts"))
-    count_posts_stream(spark, base, out, glob="posts.parquet", lateness=lateness)
+    count_posts_stream(spark, table_path(base, "posts"), out, lateness)
     return hourly_counts(spark, out)
 
 
