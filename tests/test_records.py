@@ -5,6 +5,7 @@ import urllib.parse
 from email.header import decode_header, make_header
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same, rows_of
 from tidewater.functions.geo import decode_polyline, encode_polyline
@@ -111,3 +112,13 @@ def test_shop_address_duplicates_fold_width_and_edge_spaces(spark, tmp_path):
     df.coalesce(1).write.parquet(str(tmp_path / "api_responses.parquet"))
     got = [(r.norm_address, r.n_shops, r.shop_ids) for r in shops.shop_address_duplicates(spark, str(tmp_path)).collect()]
     assert got == [("東京都1-2-3", 3, ["S1", "S2", "S3"])]
+
+
+def test_long_mails_have_short_lines(spark):
+    subject, text = "お知らせ" * 40, "長い本文です。\n" * 500
+    payload = crm.mail_payload(F.lit("to@example.com"), "me@example.com", subject, text)
+    raw = base64.urlsafe_b64decode(spark.range(1).select(payload).first()[0])
+    assert max(map(len, raw.split(b"\r\n"))) <= 78
+    message = email.message_from_bytes(raw)
+    assert message.get_payload(decode=True).decode("utf-8") == text
+    assert str(make_header(decode_header(message["Subject"]))) == subject

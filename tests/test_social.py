@@ -34,3 +34,12 @@ def test_daily_posters_within_two_percent(spark, base):
     for day, (authors, posts) in exact.items():
         assert abs(got[day].n_authors - authors) <= 0.02 * authors
         assert got[day].n_posts == posts
+
+
+def test_screen_names_match_by_simple_case_folding(spark, tmp_path):
+    # Made-up names for the test; a capital sigma at the end of a word folds like any other.
+    rows = [(1, "ΑΣ"), (2, "ασ"), (3, " ασ"), (4, "Abc"), (5, None)]
+    users = spark.createDataFrame(rows, "user_id long, screen_name string")
+    users.write.parquet(str(tmp_path / "social_users.parquet"))
+    found = S.key_filter(spark, str(tmp_path), ["ΑΣ", "aBC", "nobody"])
+    assert sorted(r.user_id for r in found.collect()) == [1, 2, 4]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import base64
+from email.header import Header
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,15 +91,15 @@ def _b64(text) -> F.Column:
 
 
 def mail_payload(to, sender: str, subject: str, message_text: str) -> F.Column:
-    """URL-safe base64 of a plain-text MIME message (body base64, UTF-8; subject as an
-    RFC 2047 encoded word)."""
-    headers = F.concat(
+    """URL-safe base64 of a plain-text MIME message (body base64, UTF-8; subject as
+    RFC 2047 encoded words).  Long subjects and bodies are folded into short lines."""
+    coded_subject = Header(subject, "utf-8", header_name="Subject").encode(linesep="\r\n")
+    body = base64.encodebytes(message_text.encode("utf-8")).decode("ascii").replace("\n", "\r\n")
+    message = F.concat(
         F.lit('Content-Type: text/plain; charset="utf-8"\r\nMIME-Version: 1.0\r\n'
               'Content-Transfer-Encoding: base64\r\nTo: '), to,
-        F.lit("\r\nFrom: "), F.lit(sender),
-        F.lit("\r\nSubject: =?utf-8?b?"), _b64(F.lit(subject)), F.lit("?=\r\n\r\n"),
-        _b64(F.lit(message_text)), F.lit("\r\n"))
-    return F.translate(_b64(headers), "+/", "-_")
+        F.lit(f"\r\nFrom: {sender}\r\nSubject: {coded_subject}\r\n\r\n{body}"))
+    return F.translate(_b64(message), "+/", "-_")
 
 
 def mail_payload_batch(spark: SparkSession, base: str, sender: str = "notice@example.com",

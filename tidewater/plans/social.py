@@ -128,9 +128,9 @@ DEFAULT_SCREEN_NAMES = ["ramaofficial1", "engiOFFICIAL2", " HAOofficial5", "rama
 def key_filter(spark: SparkSession, base: str, names: list[str] | None = None) -> DataFrame:
     """Users whose screen name equals one of ``names`` ignoring case (no trimming)."""
     names = DEFAULT_SCREEN_NAMES if names is None else names
-    wanted = sorted({n.lower() for n in names})
     users = read_table(spark, base, "social_users")
-    return users.filter(F.lower(F.col("screen_name")).isin(wanted))
+    # this collation folds each character by itself, unlike lower(), which looks at its neighbours
+    return users.filter(F.collate("screen_name", "UTF8_LCASE").isin(sorted(set(names))))
 
 
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"

@@ -107,17 +107,14 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def spread(df, *keys: str):
-    """Repartition ``df`` by ``keys`` when it has fewer partitions than the
-    cluster has cores.
+    """Deal ``df`` out to as many tasks as ``spark.sql.shuffle.partitions`` names.
 
     Used before CPU-heavy per-row Python work (HTML parsing, file writing,
     model calls): a table stored as a few large files would otherwise be
-    processed by a few tasks while the other cores wait.
+    processed by a few tasks while the other cores wait.  That work costs far
+    more than moving its rows, and the setting grows with the input.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def reliable_checkpoint(df):
