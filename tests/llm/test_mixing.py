@@ -4,7 +4,7 @@ import pytest
 from rows import odd_documents, stored
 
 from tidewater.llm.jobs import source_mix
-from tidewater.llm.mixing import mix_sources
+from tidewater.llm.mixing import mix_sources, source_targets
 
 
 def expected_targets(sizes: dict) -> dict:
@@ -57,6 +57,13 @@ def test_odd_rows(spark):
     assert all(r["taken"] <= 3 * r["size"] for r in rows)
 
 
+def test_equal_sources_share_all_words(spark):
+    sizes = {name: 100 for name in "abcd"}
+    table = spark.createDataFrame(list(sizes.items()), "source string, size long")
+    targets = {r["source"]: r["target"] for r in source_targets(table).collect()}
+    assert targets == pytest.approx(expected_targets(sizes)) and sum(targets.values()) == pytest.approx(400)
+
+
 def test_one_pass_takes_everything_once(spark):
     docs = spark.createDataFrame([(i, "w " * (i + 1), "ab"[i % 2]) for i in range(20)], "doc_id long, text string, source string")
     assert {r["copies"] for r in mix_sources(docs, passes=1).collect()} == {1}

@@ -45,9 +45,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes:
         Window.currentRow, Window.unboundedFollowing)
     total = F.sum("source_size").over(Window.partitionBy())
     level = (total - F.coalesce(F.sum("_limit").over(before), F.lit(0))) / F.sum("_w").over(onward)
-    levels = weighed.withColumn("_level", level)
+    levels = weighed.withColumn("_level", level).withColumn("_place", F.row_number().over(by_ratio))
     fits = F.col("_limit") >= F.col("_level") * F.col("_w")
-    settled = F.min(F.when(fits, F.struct(F.col("_limit") / F.col("_w"), F.col("_level")))).over(Window.partitionBy())
+    settled = F.min(F.when(fits, F.struct("_place", "_level"))).over(Window.partitionBy())
     return levels.select("source", "source_size", F.least(
         F.col("_limit").cast("double"), settled["_level"] * F.col("_w")).alias("target"))
 
