@@ -23,8 +23,22 @@ from tidewater.session import work_path
 from tidewater.sources.tables import table_path
 
 
-def _ids(verdicts: DataFrame) -> DataFrame:
-    return verdicts.select(F.col("doc_id").alias("_id")).distinct()
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` under a key that only equal rows share, as ids may repeat or be missing."""
+    missing = [F.col(name).isNull() for name in docs.columns]
+    return docs.withColumn("_key", F.xxhash64(*docs.columns, *missing))
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with the key in place of the id, so that an operator's result tells rows apart."""
+    return _keyed(docs).withColumn("doc_id", F.col("_key")).drop("_key")
+
+
+def _repeat(docs: DataFrame, times: DataFrame) -> DataFrame:
+    """Every distinct row of ``docs`` as often as ``times`` (_key, _times) says; rows not in it are left out."""
+    return (_keyed(docs).join(times.where("_times > 0"), "_key").dropDuplicates(["_key"])
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times").cast("long"))))
+            .select(*docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,27 +48,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one document of each group of near copies: the one with the smallest id.
 
-    Documents without an id stay unless they copy one that has an id.
+    A document without an id is kept only if none of its group has one.
+    Documents without words have no copies and all stay.
     """
-    kept = link_near_copies(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return docs.join(_ids(kept), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    ids = _keyed(docs).select("_key", F.col("doc_id").alias("_id")).distinct()
+    linked = link_near_copies(_by_key(docs)).withColumnRenamed("doc_id", "_key").join(ids, "_key")
+    kept = linked.groupBy("component_id").agg(
+        F.min(F.struct(F.col("_id").isNull(), "_id", "_key")).alias("_first"),
+        F.when(F.max("n_shingles") > 0, 1).otherwise(F.count("*")).alias("_times"))
+    return _repeat(docs, kept.select("_first._key", "_times"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    leaked = find_benchmark_passages(docs, benchmark).where("n_hit > 0")
-    return docs.join(_ids(leaked), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    clean = find_benchmark_passages(_by_key(docs), benchmark).where("n_hit = 0")
+    return _repeat(docs, clean.groupBy(F.col("doc_id").alias("_key")).agg(F.count("*").alias("_times")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    copies = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_mixed_id")).agg(
-        F.max("copies").alias("_copies"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_mixed_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    mixed = mix_sources(_by_key(docs))
+    return _repeat(docs, mixed.groupBy(F.col("doc_id").alias("_key")).agg(F.sum("copies").alias("_times")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
