@@ -20,7 +20,7 @@ from .mixing import mix_sources
 from .quality import score_quality
 from .repeated_text import remove_repeated_text
 from .secrets import RULES, find_secrets
-from .sentence_runs import repeated_passages
+from .sentence_runs import remove_repeated_passages
 from .tokens import read_token_files, read_vocabulary, write_token_files
 from .toxicity import REJECT, fit_toxicity, score_toxicity
 
@@ -102,8 +102,8 @@ def embedding_components(spark: SparkSession, base: str) -> DataFrame:
 
 
 def repeated_sentence_runs(spark: SparkSession, base: str) -> DataFrame:
-    """Passages of documents that stand in an earlier document or place."""
-    return repeated_passages(_table(spark, base, "documents"))
+    """Per document, the passages that stand in an earlier document or place, and the text without them."""
+    return remove_repeated_passages(_table(spark, base, "documents"))
 
 
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
