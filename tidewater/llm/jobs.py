@@ -17,6 +17,7 @@ from .cover_tree import link_embeddings
 from .decontamination import find_benchmark_passages
 from .jaccard import link_near_copies
 from .mixing import mix_sources
+from .phrases import mine_phrases
 from .quality import score_quality
 from .repeated_text import remove_repeated_text
 from .secrets import RULES, find_secrets
@@ -109,3 +110,8 @@ def repeated_sentence_runs(spark: SparkSession, base: str) -> DataFrame:
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """Per document, a quality score learned from overlapping rules."""
     return score_quality(_table(spark, base, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """Per language, the phrases whose words stand together far more often than by chance."""
+    return mine_phrases(_table(spark, base, "documents"))
