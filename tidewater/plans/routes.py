@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 from tidewater.functions.geo import decode_polyline
 from tidewater.functions.vectorized import vectorized
 from tidewater.operators import records
+from tidewater.operators.spatial import points_near_paths
+from tidewater.plans.shops import shop_points
 from tidewater.session import reliable_checkpoint, work_path
 from tidewater.sources.tables import read_table, table_path
 
@@ -92,6 +94,15 @@ def route_summary_stats(spark: SparkSession, base: str) -> DataFrame:
         F.avg(first["duration"]).alias("avg_duration"))
 
 
+def shops_near_routes(spark: SparkSession, base: str, radius_km: float = 5.0) -> DataFrame:
+    """Shops within ``radius_km`` of any place on a stored route, with their distance from it."""
+    paths = decoded_paths(spark, base).where("problem is null").select(F.col("route_id").alias("path_id"), "path")
+    shops = shop_points(spark, base).withColumnRenamed("id", "point_id")
+    # decoded once: the grid step reads every path several times
+    near = points_near_paths(reliable_checkpoint(paths), shops, radius_km)
+    return near.select(F.col("path_id").alias("route_id"), F.col("point_id").alias("shop_id"), "distance_km")
+
+
 ROUTE_SUMMARY_STATS_SQL = """
 WITH u AS (SELECT * FROM route_responses
            WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'),
