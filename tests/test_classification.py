@@ -90,3 +90,27 @@ def test_forest_beats_majority_class(spark, base, tmp_path):
 
 def test_embeddings_on_odd_rows(spark, odd_base):
     assert_same(c.embeddings_nb_evaluation(spark, odd_base), odd_base, c.EMBEDDINGS_NB_EVALUATION_SQL)
+
+
+def test_stored_models_score_like_those_in_memory(spark, base, tmp_path):
+    path = str(tmp_path / "model")
+    c.fit_purchase_model(spark, base, path)
+    people = c.read_table(spark, base, "ad_responses").select("user_id", "age", "estimated_salary")
+    odd = people.limit(3).selectExpr("-user_id AS user_id", "age", "CAST(NULL AS DOUBLE) AS estimated_salary")
+    scored = {r["user_id"]: r["predicted_label"] for r in c.score_purchases(people.union(odd), path).collect()}
+    groups = c.ml.class_stats(c.ad_frame(spark, base), 2).part(False)
+    scaler = c.ml.scaler_from_stats(groups, 2)
+    fitted = c.ml.predict_nb(c.ml.scale(c.ad_frame(spark, base), scaler), c.ml.nb_from_stats(groups, 2, scaler))
+    assert {k: v for k, v in scored.items() if k > 0} == {r["user_id"]: r["predicted_label"] for r in fitted.collect()}
+    assert [v for k, v in scored.items() if k < 0] == [None] * 3
+
+
+def test_saved_forest_scores_every_flower(spark, small_base, tmp_path):
+    saved = str(tmp_path / "forest")
+    scored = {r["flower_id"]: r["predicted_species"] for r in c.flower_species_scoring(spark, small_base, saved).collect()}
+    held_out = spark.read.parquet(f"{saved}/predictions").collect()
+    assert all(scored[r["flower_id"]] == r["predicted_species"] for r in held_out)
+    flowers = c.read_table(spark, small_base, "flower_measurements").collect()
+    assert len(scored) == len(flowers)
+    assert sum(scored[r["flower_id"]] == r["species"] for r in flowers) > 0.85 * len(flowers)
+    assert rows_of(c.flower_species_scoring(spark, small_base, saved)) == sorted(scored.items(), key=repr)

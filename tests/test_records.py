@@ -122,3 +122,24 @@ def test_long_mails_have_short_lines(spark):
     message = email.message_from_bytes(raw)
     assert message.get_payload(decode=True).decode("utf-8") == text
     assert str(make_header(decode_header(message["Subject"]))) == subject
+
+
+def test_one_odd_value_costs_only_itself(spark):
+    from tidewater.plans.items import item_rows
+    # made-up answers with values of the wrong kind
+    bodies = ['{"Items": [{"Item": "text"}, {"Item": {"itemCode": "a:1", "itemPrice": {"yen": 5}, "reviewAverage": "4.5"}}, 7]}',
+              '{"Items": {"Item": {"itemCode": "b:1"}}}', '[{"Items": []}]', '{"Items": [', None]
+    responses = spark.createDataFrame([(i, "item_search", 200, b) for i, b in enumerate(bodies)],
+                                      "response_id long, endpoint string, status int, body string")
+    rows = rows_of(item_rows(responses).select("response_id", "position", "item_code", "item_price", "review_average"))
+    assert rows == [(0, 0, None, None, None), (0, 1, "a:1", None, 4.5), (0, 2, None, None, None)]
+
+
+def test_route_with_numbers_as_text_or_missing(spark, tmp_path):
+    # made-up answers: one distance is text, one is an object
+    body = '{"routes": [{"summary": {"distance": %s, "duration": 2.0}, "geometry": "_p~iF~ps|U"}]}'
+    rows = [(i, "a", "b", body % d) for i, d in enumerate(['"5"', '{"km": 1}', "7"])]
+    spark.createDataFrame(rows, "route_id long, origin_name string, dest_name string, body string") \
+        .write.parquet(str(tmp_path / "route_responses.parquet"))
+    assert rows_of(routes.route_summary_stats(spark, str(tmp_path))) == [("a", "b", 3, 6.0, 2.0)]
+    assert len(rows_of(routes.route_vertex_extract(spark, str(tmp_path), str(tmp_path / "out")))) == 3

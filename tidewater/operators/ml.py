@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import literal_rows
@@ -222,6 +222,21 @@ def fit_gaussian_nb(df: DataFrame, dim: int, label: str = "label", features: str
     return nb_from_stats(stats.part(False), dim, smoothing=smoothing)
 
 
+def save_nb(spark: SparkSession, scaler: Scaler, model: GaussianNB, path: str) -> None:
+    """Store a fitted scaler and model as one small table, replacing what is there."""
+    rows = [(None, None, scaler.means, scaler.sds), *zip(model.labels, model.priors, model.means, model.variances)]
+    literal_rows(spark, [(label, prior, list(means), list(spreads)) for label, prior, means, spreads in rows],
+                 "label int, prior double, means array<double>, spreads array<double>").coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def load_nb(spark: SparkSession, path: str) -> tuple[Scaler, GaussianNB]:
+    """The scaler and model stored by :func:`save_nb`."""
+    scaler, *classes = spark.read.parquet(path).orderBy(F.col("prior").isNotNull(), "label").collect()
+    return Scaler(tuple(scaler["means"]), tuple(scaler["spreads"])), GaussianNB(
+        tuple(c["label"] for c in classes), tuple(c["prior"] for c in classes),
+        tuple(tuple(c["means"]) for c in classes), tuple(tuple(c["spreads"]) for c in classes))
+
+
 def nb_scores(model: GaussianNB, features: str = "features") -> list[Column]:
     """Joint log-likelihood of each class as a column expression."""
     scores = []

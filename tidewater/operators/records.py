@@ -14,15 +14,29 @@ from pyspark.sql import types as T
 CORRUPT = "_corrupt"
 
 
-def with_corrupt_field(schema: T.StructType) -> T.StructType:
-    """``schema`` plus a string field that receives unparsable input."""
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
+def _read(value: Column, kind: T.DataType) -> Column:
+    """A JSON value as ``kind``; whatever does not fit is NULL in its own place."""
+    if isinstance(kind, T.ArrayType):
+        return F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda x: _read(x, kind.elementType))
+    if isinstance(kind, T.StructType):
+        return F.struct(*[_read(F.try_variant_get(value, f"$.{f.name}", "variant"), f.dataType).alias(f.name) for f in kind])
+    return F.try_variant_get(value, "$", kind.simpleString())
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Parse ``text`` as a JSON object with ``schema``; see :func:`json_problem`."""
-    return F.from_json(text, with_corrupt_field(schema),
-                       {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    """Parse ``text`` as a JSON object with ``schema``; see :func:`json_problem`.
+
+    The text is parsed once and every field read by itself: a number where an
+    object should be, or text where an array should be, never costs more than
+    that one value.
+    """
+    def fields(doc: Column) -> Column:
+        is_object = F.try_variant_get(doc, "$", "map<string,variant>").isNotNull()
+        read = [_read(F.try_variant_get(doc, f"$.{f.name}", "variant"), f.dataType).alias(f.name) for f in schema]
+        return F.when(doc.isNull() | is_object, F.struct(*read, F.when(doc.isNull(), text).alias(CORRUPT)))
+
+    # as the argument of a lambda, the parsed document is shared by all fields
+    return F.when(text.isNotNull(), F.transform(F.array(F.try_parse_json(text)), fields)[0])
 
 
 def number(text: Column, kind: T.DataType) -> Column:

@@ -136,6 +136,25 @@ def ad_purchase_decision_grid(spark: SparkSession, base: str, step_age: float =
     return scored.select("ix", "iy", "age", "salary", F.col("predicted_label").cast("int"))
 
 
+def fit_purchase_model(spark: SparkSession, base: str, path: str) -> None:
+    """Fit scaler and naive Bayes on all ad responses and store them at ``path``."""
+    groups = ml.class_stats(ad_frame(spark, base), 2).part(False)
+    scaler = ml.scaler_from_stats(groups, 2)
+    ml.save_nb(spark, scaler, ml.nb_from_stats(groups, 2, scaler), path)
+
+
+def score_purchases(people: DataFrame, path: str) -> DataFrame:
+    """Add ``predicted_label`` to ``people`` (age, estimated_salary) with the model stored at ``path``.
+
+    People are scored one by one with the stored statistics; a missing value
+    gives no prediction.
+    """
+    scaler, model = ml.load_nb(people.sparkSession, path)
+    scored = ml.predict_nb(ml.scale(people.withColumn("features", F.array(*AD_FEATURES)), scaler), model)
+    known = F.col("age").isNotNull() & F.col("estimated_salary").isNotNull()
+    return scored.withColumn("predicted_label", F.when(known, F.col("predicted_label"))).drop("features")
+
+
 def train_test_split(spark: SparkSession, base: str, test_share: float = 0.2, seed: int = 77) -> DataFrame:
     fl = read_table(spark, base, "flower_measurements").select("flower_id")
     return ml.assign_test_set(fl, "flower_id", test_share, seed)
@@ -275,6 +294,28 @@ def flower_forest_evaluation(spark: SparkSession, base: str, out: str | None = N
     return stored
 
 
+def flower_species_scoring(spark: SparkSession, base: str, saved: str | None = None) -> DataFrame:
+    """Species of every flower as the saved forest sees it, from the measurements alone.
+
+    The forest is the one that :func:`flower_forest_evaluation` keeps; that job
+    runs first if there is none yet.
+    """
+    from pyspark.errors import AnalysisException
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.feature import IndexToString
+    saved = saved or work_path(spark, "flower_forest_evaluation", table_path(base, "flower_measurements"))
+    try:
+        spark.read.text(f"{saved}/model/metadata")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        flower_forest_evaluation(spark, base, saved)
+    species, *scoring = PipelineModel.load(f"{saved}/model").stages
+    flowers = read_table(spark, base, "flower_measurements").select("flower_id", *FLOWER_FEATURES)
+    named = IndexToString(inputCol="prediction", outputCol="predicted_species", labels=list(species.labelsArray[0]))
+    return named.transform(PipelineModel(scoring).transform(flowers)).select("flower_id", "predicted_species")
+
+
 def forest_grid_search(spark: SparkSession, base: str, folds: int = 3, seed: int = 77) -> DataFrame:
     """Cross-validated accuracy of forest settings on the flower data, best first.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+from collections.abc import Callable
 from email.header import Header
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import types as T
 from tidewater.operators import records
 from tidewater.session import work_path
 from tidewater.sources.csv import read_csv, write_csv
+from tidewater.sources.inserts import BATCH_SIZE, insert_records
 from tidewater.sources.tables import read_table, table_path
 
 _S = T.StringType()
@@ -61,6 +63,15 @@ def crm_account_export(spark: SparkSession, base: str, out: str | None = None) -
     return read_csv(spark, f"{out}/accounts_csv", EXPORT_SCHEMA)
 
 
+def account_bulk_insert(spark: SparkSession, base: str, make_writer: Callable, out: str | None = None,
+                        batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Insert all usable accounts into an external system; one row per account with its outcome."""
+    out = out or work_path(spark, "account_bulk_insert", table_path(base, "account_records"))
+    accounts = usable_accounts(spark, base).select("record_id", F.col("acc.Name").alias("name"),
+                                                   F.col("acc.BillingState").alias("billing_state"))
+    return insert_records(accounts, "record_id", make_writer, f"{out}/outcomes", batch_size)
+
+
 def normalized_zipcode(code):
     """Seven digits after removing '-' and spaces, else NULL (leading zeros kept)."""
     digits = F.regexp_replace(code, r"[- ]", "")

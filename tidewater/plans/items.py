@@ -8,7 +8,7 @@ responses never raise; they land in a quarantine with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,14 +58,17 @@ def item_rows(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return items_from_parsed(parsed_item_responses(responses), keep)
 
 
+def item_fields(item: Column) -> list[Column]:
+    """The typed columns of an Item object."""
+    return [records.number(item[name], kind).alias(records.snake_case(name)) for name, kind in ITEM_FIELDS]
+
+
 def items_from_parsed(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Item rows from :func:`parsed_item_responses` output (usable responses only)."""
     usable = parsed.filter(F.col("problem").isNull()).select("response_id", *keep, "doc")
     exploded = records.explode_elements(usable, F.col("doc.Items"), "position", "element")
-    fields = [records.number(F.col("element.Item")[name], kind).alias(records.snake_case(name))
-              for name, kind in ITEM_FIELDS]
     return exploded.select("response_id", F.col("position").cast("int").alias("position"),
-                           *fields, *keep)
+                           *item_fields(F.col("element.Item")), *keep)
 
 
 def quarantine(responses: DataFrame) -> DataFrame:

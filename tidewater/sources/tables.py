@@ -45,6 +45,8 @@ SCHEMAS: dict[str, T.StructType] = {
                      ("lang", _S), ("text", _S), ("entities", _S), ("reply_to_post_id", _L)),
     "chat_log": _struct(("session_id", _L), ("seq", _L), ("role", _S), ("content", _S),
                         ("sent_at", _TS)),
+    "search_pages": _struct(("answer_id", _L), ("search_id", _L), ("query", _S), ("page", _I),
+                            ("requested_at", _TS), ("status", _I), ("body", _S)),
     "customer": _struct(("c_custkey", _L), ("c_name", _S), ("c_nationkey", _I), ("c_acctbal", _D),
                         ("c_mktsegment", _S)),
     "orders": _struct(("o_orderkey", _L), ("o_custkey", _L), ("o_orderstatus", _S),
