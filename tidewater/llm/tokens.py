@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import json
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -29,7 +30,11 @@ from .words import slices
 
 END_ID = 1
 SHARD_TOKENS = 8_000_000
-_REMEMBERED = 400_000  # words whose ids a worker keeps; it starts again beyond that
+_REMEMBERED = 600_000  # words whose ids a worker keeps; it starts again beyond that
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordEncoder:
@@ -40,6 +45,7 @@ class WordEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
         spec = json.loads(definition)
@@ -57,17 +63,15 @@ class WordEncoder:
                                if not 0x7F <= c <= 0xA0}
 
     def _piece(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            found = self.tokenizer.model.tokenize(piece.translate(self.byte_names))
-            ids = self.pieces[piece] = np.array([t.id for t in found], "<u4").tobytes()
+        ids = self.pieces[piece] = _packed([t.id for t in self.model.tokenize(piece.translate(self.byte_names))])
         return ids
 
     def _word(self, word: str) -> bytes:
         if self.plain.fullmatch(word) and "<|" not in word:
-            ids = b"".join(map(self._piece, self.split.findall(word.lower())))
+            pieces = self.pieces
+            ids = b"".join([pieces.get(p) or self._piece(p) for p in self.split.findall(word.lower())])
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self.known[word] = ids
         return ids
 
