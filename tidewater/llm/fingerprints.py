@@ -49,15 +49,23 @@ def _times(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
                     + ((middle & np.uint64((1 << 30) - 1)) << np.uint64(31)) + a_low * b_low)
 
 
-@lru_cache(maxsize=2)
-def _powers(base: int) -> np.ndarray:
-    """``base`` to the power of 0 to ``BLOCK`` - 1."""
+@lru_cache(maxsize=256)
+def _powers(base: int, block: int = 0) -> np.ndarray:
+    """``base`` to the power of ``BLOCK`` numbers from ``block`` * ``BLOCK`` on."""
+    if block:
+        return _times(_powers(base), np.uint64(pow(base, block * BLOCK, PRIME)))
     out = np.ones(1, np.uint64)
     while len(out) < BLOCK:
         out = np.concatenate([out, _times(out, np.uint64(pow(base, len(out), PRIME)))])
     return out
 
 
+@lru_cache(maxsize=256)
+def _halves(block: int) -> tuple[np.ndarray, np.ndarray]:
+    powers = _powers(BASE, block)
+    return powers >> np.uint64(31), powers & _LOW
+
+
 @lru_cache(maxsize=1 << 12)
 def _inverse_block(block: int) -> int:
     return pow(INVERSE, block * BLOCK, PRIME)
@@ -87,13 +95,16 @@ class PrefixHashes:
 
     def __init__(self, text: str):
         self.at = np.zeros(len(text) + 1, np.uint64)
+        marked = []
         for start in range(0, len(text), BLOCK):
-            codes = np.frombuffer(text[start:start + BLOCK].encode("utf-32-le", "surrogatepass"), np.uint32) + np.uint64(1)
-            powers = _powers(BASE)[:len(codes)]
-            high, low = (_reduced(np.cumsum(part * codes)) for part in (powers >> np.uint64(31), powers & _LOW))
-            sums = _reduced(((high << np.uint64(31)) & _PRIME) + (high >> np.uint64(30)) + low)
-            shifted = _times(sums, np.uint64(pow(BASE, start, PRIME))) if start else sums
-            self.at[start + 1:start + len(codes) + 1] = _reduced(shifted + self.at[start])
+            codes = np.frombuffer(text[start:start + BLOCK].encode("utf-32-le", "surrogatepass"), np.uint32)
+            marked.append(np.flatnonzero((codes & np.uint32(7)) == 0) + (start + 1))
+            codes = codes + np.uint64(1)
+            high, low = (_reduced(np.cumsum(part[:len(codes)] * codes)) for part in _halves(start // BLOCK))
+            sums = ((high << np.uint64(31)) & _PRIME) + (high >> np.uint64(30)) + low + self.at[start]
+            self.at[start + 1:start + len(codes) + 1] = _reduced(sums)
+        #: positions behind a character whose code is a multiple of eight, such as the space
+        self.marked = np.concatenate(marked) if marked else np.zeros(0, np.int64)
 
     def __len__(self) -> int:
         return len(self.at) - 1
@@ -107,13 +118,10 @@ class PrefixHashes:
         return _longest(lambda n: self.span(start, start + n) == other.span(place, place + n),
                         min(len(self) - start, len(other) - place))
 
-    def windows(self, start: int, end: int) -> np.ndarray:
-        """Hashes of the ``WINDOW`` characters (or all, near the beginning) before each position."""
-        first = np.maximum(np.arange(start, end) - WINDOW, 0)
-        low = int(first[0])
-        sums = _reduced(self.at[start:end] + _PRIME - self.at[first])
-        scale = _powers(INVERSE)[first - low]
-        return _times(sums, _times(scale, np.uint64(pow(INVERSE, low, PRIME))) if low else scale)
+    def windows(self, places: np.ndarray, block: int) -> np.ndarray:
+        """Hashes of the ``WINDOW`` characters (or all, near the beginning) before ``places``, if these begin in ``block``."""
+        first = np.maximum(places - WINDOW, 0)
+        return _times(_reduced(self.at[places] + _PRIME - self.at[first]), _powers(INVERSE, block)[first - block * BLOCK])
 
 
 def _spacing(length: int) -> int:
@@ -124,24 +132,19 @@ def _spacing(length: int) -> int:
 def fingerprint_of(text: str) -> str:
     """``length;even positions' hashes;level:position:hash of the chosen ones`` in hexadecimal.
 
-    A position is chosen where the hash of the characters before it is among the
-    text's smallest; its level says how small.  Only the first place of a repeated
+    Of the marked positions, those are chosen where the hash of the characters
+    before them is among the text's smallest; the level says how small.  Only the first place of a repeated
     window counts.
     """
     hashes = PrefixHashes(text)
     length = len(hashes)
     values, places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for start in range(1, length + 1, BLOCK - WINDOW):
-        end = min(start + BLOCK - WINDOW, length + 1)
-        order = hashes.windows(start, end) * _SCATTER >> np.uint64(3)
-        # the smallest ones are among those below a bound, unless windows repeat
-        few = np.flatnonzero(order < np.uint64(min(8 * SIZE * (1 << 61) // (end - start), 1 << 61)))
-        picked, first = np.unique(order[few], return_index=True)
-        if len(picked) <= SIZE and len(few) < len(order):
-            few = np.arange(len(order))
-            picked, first = np.unique(order, return_index=True)
-        values, kept = np.unique(np.concatenate([values, picked]), return_index=True)
-        places = np.concatenate([places, few[first] + start])[kept][:SIZE + 1]
+    begins = np.searchsorted(hashes.marked, np.arange(0, length, BLOCK) + WINDOW).tolist()
+    for block, (start, end) in enumerate(zip([0, *begins[1:]], [*begins[1:], len(hashes.marked)])):
+        marked = hashes.marked[start:end]
+        order = hashes.windows(marked, block) * _SCATTER >> np.uint64(3)
+        values, first = np.unique(np.concatenate([values, order]), return_index=True)
+        places = np.concatenate([places, marked])[first][:SIZE + 1]
         values = values[:SIZE + 1]
     levels = [61 - int(v).bit_length() for v in values]
     least = levels[SIZE] + 1 if len(levels) > SIZE else 0
