@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from compare import assert_same, rows_of
@@ -47,3 +48,49 @@ def test_turnover_of_rooms_with_gaps(spark, tmp_path):
     spark.createDataFrame(rows, "updated_on string, detail_url string").write.parquet(str(tmp_path / "room_history.parquet"))
     got = [r[1:] for r in rows_of(R.listing_turnover(spark, str(tmp_path)))]
     assert got == [(2, 2, 0, 0), (1, 0, 0, 1), (2, 1, 1, 1)]
+
+
+def exact_influence(links):
+    nodes = sorted({n for link in links for n in link if n is not None})
+    at = {n: i for i, n in enumerate(nodes)}
+    step = np.zeros((len(nodes), len(nodes)))
+    for a, b in {(a, b) for a, b in links if a != b and None not in (a, b)}:
+        step[at[b], at[a]] = 1
+    given = step.sum(axis=0)
+    step = np.where(given > 0, step / np.maximum(given, 1), 1 / len(nodes))
+    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * step, np.full(len(nodes), 0.15 / len(nodes)))))
+
+
+def test_influence_solves_its_equations(spark, odd_base, tmp_path):
+    # a popular account, a chain, a circle, an account that follows only itself, repeated and missing ids
+    made = [(i, 0) for i in range(1, 90)] + [(i, i + 1) for i in range(100, 130)] + [(200, 201), (201, 200), (0, 200), (300, 300), (1, 0), (None, 5), (6, None)]
+    spark.createDataFrame(made, "user_id long, followed_id long").write.parquet(str(tmp_path / "follows.parquet"))
+    stored = [tuple(r) for r in spark.read.parquet(f"{odd_base}/follows.parquet").select("user_id", "followed_id").collect()]
+    for folder, links in ((str(tmp_path), made), (odd_base, stored)):
+        got, want = dict(map(tuple, N.account_influence(spark, folder).collect())), exact_influence(links)
+        assert got.keys() == want.keys() and sum(got.values()) == pytest.approx(1)
+        assert all(got[n] == pytest.approx(want[n], rel=1e-3) for n in want)
+
+
+def test_rent_estimates_equal_a_fit_with_a_constant_per_layout(spark, odd_base):
+    import re
+    rows = spark.read.parquet(f"{odd_base}/room_history.parquet").toPandas()
+    latest = {}
+    for r in rows.itertuples():  # dates are written year first, so they sort as text
+        if r.detail_url not in latest or r.updated_on >= latest[r.detail_url].updated_on:
+            latest[r.detail_url] = r
+    number = lambda pattern, text: float(re.search(pattern, text)[1])
+    want = {}
+    for url, r in latest.items():
+        if None not in (r.rent, r.admin_fee, r.area, r.building_age, r.station_walk):
+            want[url] = (r.layout, round(number("(.+)万円", r.rent) * 10000 + (0 if r.admin_fee == "-" else number("(.+)円", r.admin_fee))),
+                         number("(.+)m2", r.area), 0 if r.building_age == "新築" else number("築(.+)年", r.building_age),
+                         number("歩([0-9]+)分", r.station_walk))
+    layouts = sorted({w[0] or "" for w in want.values()})
+    features = np.array([[*w[2:], *[(w[0] or "") == name for name in layouts]] for w in want.values()], float)
+    costs = np.array([w[1] for w in want.values()], float)
+    fitted = features @ np.linalg.lstsq(features, costs, rcond=None)[0]
+    got = {r[0]: tuple(r[1:]) for r in R.room_rent_estimates(spark, odd_base).collect()}
+    assert got.keys() == want.keys()
+    for url, expected in zip(want, fitted):
+        assert got[url][:2] == want[url][:2] and got[url][2] == pytest.approx(expected, rel=1e-6)

@@ -60,3 +60,32 @@ def two_step_counts(edges: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> D
     direct = edges.select("source", "target", F.lit(0).alias("between"))
     return paths.union(direct).groupBy("source", "target").agg(
         F.sum("between").alias("n_between"), (F.min("between") == 0).alias("linked"))
+
+
+def link_influence(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+    """Influence of every node of a graph (source, target): node, influence, adding up to 1.
+
+    Each node gives ``damping`` of its influence to the nodes it links to, in
+    equal parts, or to all nodes if it links to none; the rest is spread evenly.
+    Rounds go on until none changes an influence by more than ``tolerance`` of
+    its value.  A round shuffles one partial sum per node and task, so a node
+    that very many link to is no burden.  NULL is no node.
+    """
+    nodes = links.select(F.explode(F.array("source", "target")).alias("node")).where("node is not null").distinct()
+    links = reliable_checkpoint(links.where("source <> target").select("source", "target").distinct())
+    degrees = links.groupBy("source").agg(F.count("*").alias("degree"))
+    state = reliable_checkpoint(nodes.join(degrees, F.col("node") == F.col("source"), "left").select("node", "degree"))
+    count = state.count()
+    state, change = state.withColumn("influence", F.lit(1.0 / max(count, 1))), 1.0
+    while count and change > tolerance:
+        idle = state.where("degree is null").agg(F.coalesce(F.sum("influence"), F.lit(0.0))).first()[0]
+        given = links.join(state.where("degree is not null"), F.col("source") == F.col("node")).select(
+            F.col("target").alias("node"), F.lit(None).cast("long").alias("degree"), F.lit(None).cast("double").alias("before"),
+            (F.col("influence") / F.col("degree")).alias("part"))
+        own = state.select("node", "degree", F.col("influence").alias("before"), F.lit(0.0).alias("part"))
+        state = reliable_checkpoint(own.union(given).groupBy("node").agg(
+            F.max("degree").alias("degree"), F.max("before").alias("before"),
+            ((1 - damping) / count + damping * (F.sum("part") + idle / count)).alias("influence")))
+        change = state.agg(F.max(F.abs(F.col("influence") - F.col("before")) / F.col("influence"))).first()[0]
+        state = state.drop("before")
+    return state.select("node", "influence")

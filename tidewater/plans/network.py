@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.graph import chain_ends, two_step_counts
+from tidewater.operators.graph import chain_ends, link_influence, two_step_counts
 from tidewater.operators.topk import top_k_per_group
 from tidewater.plans.social import distinct_posts
 from tidewater.session import reliable_checkpoint
@@ -39,6 +39,16 @@ def follow_suggestions(spark: SparkSession, base: str, k: int = 10) -> DataFrame
                          F.col("target").alias("suggested_id"), F.col("n_between").alias("n_common"))
 
 
+def account_influence(spark: SparkSession, base: str, damping: float = 0.85) -> DataFrame:
+    """How influential every account is: followers count by their own influence, shared among all they follow.
+
+    The influences of all accounts add up to 1.  Following twice counts once,
+    and following oneself doesn't count.
+    """
+    follows = read_table(spark, base, "follows").select(F.col("user_id").alias("source"), F.col("followed_id").alias("target"))
+    return link_influence(follows, damping).select(F.col("node").alias("account_id"), "influence")
+
+
 # ---- reference SQL (DuckDB) ---------------------------------------------
 
 REPLY_THREADS_SQL = """
