@@ -38,8 +38,8 @@ def test_daily_posters_within_two_percent(spark, base):
 
 def test_screen_names_match_by_simple_case_folding(spark, tmp_path):
     # Made-up names for the test; a capital sigma at the end of a word folds like any other.
-    rows = [(1, "ΑΣ"), (2, "ασ"), (3, " ασ"), (4, "Abc"), (5, None)]
+    rows = [(1, "ΑΣ"), (2, "ασ"), (3, " ασ"), (4, "Abc"), (5, None), (6, "\u017fun"), (7, "\u00b5m"), (8, "\u1e9e")]
     users = spark.createDataFrame(rows, "user_id long, screen_name string")
     users.write.parquet(str(tmp_path / "social_users.parquet"))
-    found = S.key_filter(spark, str(tmp_path), ["ΑΣ", "aBC", "nobody"])
-    assert sorted(r.user_id for r in found.collect()) == [1, 2, 4]
+    found = S.key_filter(spark, str(tmp_path), ["ΑΣ", "aBC", "nobody", "SUN", "\u03bcM", "ss"])
+    assert sorted(r.user_id for r in found.collect()) == [1, 2, 4, 6, 7]

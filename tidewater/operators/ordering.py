@@ -10,6 +10,8 @@ start offset is added to the position within it.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +24,10 @@ def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 0) -
     """Add ``name`` numbering rows ``start, start+1, ...`` in ``order`` (a total order)."""
     tagged = reliable_checkpoint(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), _POSITION_BITS)
-    counts = sorted((r["_p"], r["n"]) for r in
-                    tagged.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("n")).collect())
-    pairs, offset = [], start
-    for pid, n in counts:
-        pairs += [F.lit(pid), F.lit(offset)]
-        offset += n
-    if not pairs:
+    counts = dict(tagged.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("n")).collect())
+    if not counts:
         return tagged.withColumn(name, F.lit(None).cast("long")).drop("_mid")
-    offsets = F.create_map(*pairs)
+    offsets = accumulate((counts.get(pid, 0) for pid in range(max(counts))), initial=start)
+    offset = F.array(*[F.lit(n).cast("long") for n in offsets])[part.cast("int")]  # found by place, not searched for
     local = F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    return tagged.withColumn(name, (offsets[part] + local).cast("long")).drop("_mid")
+    return tagged.withColumn(name, (offset + local).cast("long")).drop("_mid")

@@ -125,12 +125,20 @@ def json_path(spark: SparkSession, base: str) -> DataFrame:
 DEFAULT_SCREEN_NAMES = ["ramaofficial1", "engiOFFICIAL2", " HAOofficial5", "ramaofficial1"]
 
 
+def _case_variants() -> dict[str, str]:
+    """Letters that fold to another letter than their lower case, such as the long s and the micro sign."""
+    letters = map(chr, range(0x80, 0x10000))
+    return {c: c.casefold() for c in letters if len(c.casefold()) == 1 and c.casefold() not in (c, c.lower())}
+
+
 def key_filter(spark: SparkSession, base: str, names: list[str] | None = None) -> DataFrame:
-    """Users whose screen name equals one of ``names`` ignoring case (no trimming)."""
+    """Users whose screen name equals one of ``names`` by simple Unicode case folding (no trimming)."""
     names = DEFAULT_SCREEN_NAMES if names is None else names
-    users = read_table(spark, base, "social_users")
+    variants = _case_variants()
+    folded = F.translate("screen_name", "".join(variants), "".join(variants.values()))
+    wanted = {name.translate(str.maketrans(variants)) for name in names}
     # this collation folds each character by itself, unlike lower(), which looks at its neighbours
-    return users.filter(F.collate("screen_name", "UTF8_LCASE").isin(sorted(set(names))))
+    return read_table(spark, base, "social_users").filter(F.collate(folded, "UTF8_LCASE").isin(sorted(wanted)))
 
 
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
