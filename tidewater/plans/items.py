@@ -16,6 +16,7 @@ from tidewater.operators import records
 from tidewater.operators.ordering import number_rows
 from tidewater.operators.stats import describe_columns, approx_quantiles
 from tidewater.session import work_path
+from tidewater.sources.landing import append_missing, replace_table
 from tidewater.sources.tables import read_table, table_path
 
 # Field of each Item object, in output order, with its column type.
@@ -280,19 +281,8 @@ def product_catalog_upsert(spark: SparkSession, base: str, out: str | None = Non
     """
     out = out or work_path(spark, "product_catalog", table_path(base, "api_responses"))
     incoming = load_items(spark, base, keep=("requested_at",))
-    store_path, catalog_path = f"{out}/item_store", f"{out}/catalog"
-    try:
-        current = spark.read.parquet(store_path)
-        merged = current.unionByName(incoming).dropDuplicates(["response_id", "position"])
-        staged = f"{out}/item_store_next"
-        merged.write.mode("overwrite").parquet(staged)
-        spark.read.parquet(staged).write.mode("overwrite").parquet(store_path)
-    except Exception as exc:  # first run: no store yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        incoming.write.mode("overwrite").parquet(store_path)
-    catalog_from_items(spark.read.parquet(store_path)).write.mode("overwrite").parquet(catalog_path)
-    return spark.read.parquet(catalog_path).select(*CATALOG_COLUMNS)
+    append_missing(incoming, f"{out}/items", ["response_id", "position"])
+    return replace_table(catalog_from_items(spark.read.parquet(f"{out}/items")), f"{out}/catalog").select(*CATALOG_COLUMNS)
 
 
 # Reference SQL (DuckDB) stating what the item jobs return.  ``ITEM_ROWS_SQL``

@@ -19,7 +19,8 @@ from tidewater.functions.text import image_formula as _image_formula
 from tidewater.functions.text import with_prefix
 from tidewater.operators import html as H
 from tidewater.operators.ordering import number_rows
-from tidewater.session import literal_rows, reliable_checkpoint, ship_package, spread, work_path
+from tidewater.session import reliable_checkpoint, ship_package, spread, work_path
+from tidewater.sources.landing import read_landed, replace_table
 from tidewater.sources.tables import ROOM_COLUMNS, read_table, stored_order, table_path
 
 SITE_ORIGIN = "https://rent.example.jp"
@@ -255,26 +256,6 @@ def current_rows(rows: DataFrame) -> DataFrame:
     return agg.select("detail_url", "cur.*", "first_seen", "last_seen", "n_snapshots")
 
 
-def _versioned_write(df: DataFrame, folder: str) -> str:
-    """Write ``df`` as a new version under ``folder`` and point ``_current`` at it."""
-    import uuid
-    spark = df.sparkSession
-    version = uuid.uuid4().hex[:12]
-    df.write.mode("overwrite").parquet(f"{folder}/v={version}")
-    literal_rows(spark, [(version,)], "v string").coalesce(1).write.mode("overwrite").text(f"{folder}/_current")
-    return version
-
-
-def _versioned_read(spark: SparkSession, folder: str) -> DataFrame | None:
-    try:
-        version = spark.read.text(f"{folder}/_current").first()[0]
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return spark.read.parquet(f"{folder}/v={version}")
-
-
 def merge_snapshots(spark: SparkSession, table: str, snapshot_rows: DataFrame) -> DataFrame:
     """Merge snapshot rows (read ``with_position``) into the current-rooms table.
 
@@ -288,20 +269,20 @@ def merge_snapshots(spark: SparkSession, table: str, snapshot_rows: DataFrame) -
     new_rows = snapshot_rows.select(
         "detail_url", F.struct(date.alias("d"), F.col("_file"), F.col("_row")).alias("k"),
         F.struct("address", "rent", "admin_fee", "layout", "area").alias("cur"))
-    old_sightings = _versioned_read(spark, f"{table}/sightings")
-    old_rows = _versioned_read(spark, f"{table}/rows")
+    old_sightings = read_landed(spark, f"{table}/sightings")
+    old_rows = read_landed(spark, f"{table}/rows")
     sightings = new_sightings if old_sightings is None else old_sightings.unionByName(new_sightings)
     rows = new_rows if old_rows is None else old_rows.unionByName(new_rows)
-    _versioned_write(sightings.dropDuplicates(), f"{table}/sightings")
-    _versioned_write(rows.groupBy("detail_url").agg(F.max_by("cur", "k").alias("cur"), F.max("k").alias("k")),
-                     f"{table}/rows")
+    replace_table(sightings.dropDuplicates(), f"{table}/sightings")
+    replace_table(rows.groupBy("detail_url").agg(F.max_by("cur", "k").alias("cur"), F.max("k").alias("k")),
+                  f"{table}/rows")
     return current_table(spark, table)
 
 
 def current_table(spark: SparkSession, table: str) -> DataFrame:
     """One row per room: current fields, first and last sighting and distinct dates."""
-    sightings = _versioned_read(spark, f"{table}/sightings")
-    rows = _versioned_read(spark, f"{table}/rows")
+    sightings = read_landed(spark, f"{table}/sightings")
+    rows = read_landed(spark, f"{table}/rows")
     seen = sightings.groupBy("detail_url").agg(
         F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("last_seen"),
         F.count_distinct("snapshot_date").alias("n_snapshots"))

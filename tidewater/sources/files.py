@@ -100,6 +100,24 @@ def write_files(df: DataFrame, folder: str, name_col: str, data_col: str) -> Dat
     return spread(df.select(name_col, data_col), name_col).mapInPandas(run, schema)
 
 
+def write_failures(df: DataFrame, folder: str, name_col: str, data_col: str, log: str) -> DataFrame:
+    """Write files as ``write_files`` does and return those that failed: ``name_col``, unwritten (the reason).
+
+    Outcomes are stored in ``log``, so no file is written twice however often the result is read.
+    """
+    write_files(df, folder, name_col, data_col).write.mode("overwrite").parquet(log)
+    return df.sparkSession.read.parquet(log).where("error is not null").select(
+        F.col("name").alias(name_col), F.concat(F.lit("not written: "), "error").alias("unwritten"))
+
+
+def read_file(path: str) -> bytes:
+    """The content of one file, read inside a task."""
+    folder, name = path.rsplit("/", 1)
+    filesystem, root = _filesystem(folder)
+    with filesystem.open_input_stream(f"{root}/{name}") as source:
+        return source.read()
+
+
 def bulk_write(df: DataFrame, make_writer, batch_size: int = 200) -> DataFrame:
     """Hand rows to an external system in batches, one writer per partition.
 

@@ -1,10 +1,10 @@
 """Streaming ingest: item responses, listing pages and hourly post counts.
 
 Each job reads newly landed Parquet files of a table, processes every
-micro-batch with the same DataFrame code as the batch job, and writes the
-batch's output into a folder named by its batch id.  A replayed batch (after
-a restart) overwrites its own folder, and readers de-duplicate by the output
-key, so the final result neither loses nor duplicates rows whatever the
+micro-batch with the same DataFrame code as the batch job.  Items are added by
+key, so none is stored twice.  Other output goes into a folder named by the
+batch id: a replayed batch (after a restart) overwrites its own folder, and
+readers de-duplicate by the output key.  So the final result neither loses nor duplicates rows whatever the
 arrival order or batch boundaries.  Progress and operator state live in the
 checkpoint location.
 """
@@ -18,6 +18,7 @@ from tidewater.functions.times import utc_date
 from tidewater.plans import items as item_jobs
 from tidewater.plans import listings
 from tidewater.session import work_path
+from tidewater.sources.landing import append_missing
 from tidewater.sources.tables import SCHEMAS, table_path
 
 
@@ -50,7 +51,7 @@ def _run(stream_writer, checkpoint: str) -> None:
 def ingest_item_stream(spark: SparkSession, path: str, out: str, files_per_batch: int | None = None) -> None:
     """Run the item ingest over every file not yet processed (until caught up)."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(item_jobs.item_rows(batch), f"{out}/items", batch_id)
+        append_missing(item_jobs.item_rows(batch), f"{out}/items", ["response_id", "position"])
         _write_batch(item_jobs.quarantine(batch), f"{out}/quarantine", batch_id)
 
     stream = file_stream(spark, path, "api_responses", files_per_batch)
@@ -58,8 +59,7 @@ def ingest_item_stream(spark: SparkSession, path: str, out: str, files_per_batch
 
 
 def ingested_items(spark: SparkSession, out: str) -> DataFrame:
-    items = spark.read.parquet(f"{out}/items").drop("batch")
-    return items.dropDuplicates(["response_id", "position"]).select(*item_jobs.ITEM_COLUMNS)
+    return spark.read.parquet(f"{out}/items").select(*item_jobs.ITEM_COLUMNS)
 
 
 def item_response_stream_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
