@@ -1,6 +1,7 @@
 """Find secrets in texts through a trigram index.
 
-Most rules can only match where certain three-letter strings stand.  Postings
+Most rules can only match where certain three-letter strings stand, which are
+derived from the rule's pattern.  Postings
 (trigram, document) are built for the trigrams that the rules need; a rule's
 candidates are the documents in which all trigrams of one of its alternatives
 meet.  Only candidates are searched with the rule's pattern.  A rule without
@@ -17,35 +18,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tables import texts_of
+from .trigrams import needed_trigrams
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: the pattern, the group whose length counts, and its least length.
-
-    ``literals`` are alternatives, one of which stands in every match; they are
-    given in lower case and sought without regard to case.
-    """
+    """A kind of secret: the pattern, the group whose length counts, and its least length."""
 
     kind: str
     pattern: str
     least: int
     group: int = 0
-    literals: tuple[str, ...] = ()
 
     def trigrams(self) -> list[frozenset[str]]:
         """For each alternative, the trigrams that a text must hold; empty if some alternative has none."""
-        needs = [frozenset(word[i:i + 3] for i in range(len(word) - 2)) for word in self.literals]
-        return needs if all(needs) else []
+        return needed_trigrams(self.pattern)
 
 
 RULES = (
-    Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2,
-         ("password", "passwd", "secret", "token", "apikey", "api_key")),
-    Rule("access", r"AKIA[A-Z0-9]{16,}", 20, 0, ("akia",)),
+    Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
+    Rule("access", r"AKIA[A-Z0-9]{16,}", 20),
     Rule("hex", r"[0-9a-f]{24,}", 24),
-    Rule("private", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 1, 0, ("private key-----",)),
-    Rule("bearer", r"(?i:bearer)\x20+([A-Za-z0-9._~+/-]+=*)", 20, 1, ("bearer",)),
+    Rule("private", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 1),
+    Rule("bearer", r"(?i:bearer)\x20+([A-Za-z0-9._~+/-]+=*)", 20, 1),
 )
 
 
