@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import literal_rows
+from tidewater.session import literal_rows, reliable_checkpoint
 
 MAX_MODEL_CELLS = 1_000_000  # classes x features collected to build scoring expressions
 _BUCKET_HEX = 3             # hash hex digits per refinement pass (4,096 buckets)
@@ -290,15 +290,19 @@ def _predict_nb_arrays(df: DataFrame, model: GaussianNB, features: str, out: str
     return df.withColumn(out, labels[-best["o"]])
 
 
-def confusion_counts(pred: DataFrame, classes: list, true: str = "true_label",
+def confusion_counts(pred: DataFrame, classes: list | None = None, true: str = "true_label",
                      predicted: str = "predicted_label") -> DataFrame:
     """Counts for every (true, predicted) pair of ``classes``, zeros included.
 
-    ``classes`` is the small, already collected class list; the pairs come
-    from it and the counts from one grouped aggregation.
+    ``classes`` is the small, already collected class list, by default every
+    class that occurs; the pairs come from it and the counts from one grouped
+    aggregation.
     """
     spark = pred.sparkSession
     counts = pred.groupBy(true, predicted).agg(F.count(F.lit(1)).alias("n"))
+    if classes is None:
+        counts = reliable_checkpoint(counts)  # one row per pair that occurs, so rows are scored once
+        classes = [label for row in counts.select(true, predicted).collect() for label in row]
     ordered = sorted(set(classes))
     pair_type = pred.schema[true].dataType.simpleString()
     classes_lit = F.array(*[F.lit(c).cast(pair_type) for c in ordered])

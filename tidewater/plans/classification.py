@@ -206,10 +206,7 @@ def align_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
-    pred = align_predictions(spark, base)
-    classes = [r[0] for r in pred.select("true_label").distinct().collect()]
-    return ml.confusion_counts(pred, classes + [r[0] for r in pred.select("predicted_label")
-                                                 .distinct().collect()])
+    return ml.confusion_counts(align_predictions(spark, base))
 
 
 def accuracy(spark: SparkSession, base: str) -> DataFrame:
