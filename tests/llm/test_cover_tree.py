@@ -1,7 +1,9 @@
+import pickle
+
 import numpy as np
 from rows import stored
 
-from tidewater.llm.cover_tree import link_embeddings
+from tidewater.llm.cover_tree import RADII, CoverTree, close_pairs, link_embeddings
 from tidewater.llm.jobs import embedding_components
 
 
@@ -37,3 +39,17 @@ def test_planted_groups_in_small_blocks(spark):
     frame = spark.createDataFrame([(v, e, "x") for v, e in rows], "vec_id long, embedding array<double>, digest string")
     assert sorted(map(tuple, link_embeddings(frame, block=100).collect())) == by_hand(rows)
     assert link_embeddings(frame.limit(0)).collect() == []
+
+
+def test_stored_trees_skip_levels_that_merge_nothing():
+    rng = np.random.default_rng(2)
+    scattered = rng.normal(size=(400, 64))
+    scattered[300:] = scattered[1:101] + rng.normal(size=(100, 64)) * 0.25
+    grouped = rng.normal(size=(5, 64))[rng.integers(0, 5, 400)] + rng.normal(size=(400, 64)) * 0.3
+    for vectors, top in ((scattered, len(RADII) - 1), (grouped, 0)):
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        left, right = (pickle.loads(pickle.dumps(CoverTree(half))) for half in (unit[::3], unit[1::3]))
+        assert left.top == right.top == top
+        for other in (left, right):
+            found = {(i, j) for a, b in close_pairs(left, other, 0.95) for i, j in zip(a, b)}
+            assert found and found == set(map(tuple, np.argwhere(left.vectors @ other.vectors.T >= 0.95)))

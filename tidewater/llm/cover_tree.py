@@ -7,12 +7,15 @@ even its closest vectors must be too far apart, and otherwise replaced by the
 pairs of its children, until single vectors are left and their cosine decides.
 
 Equal vectors count as one with a weight.  The others are dealt into blocks of
-bounded size; each pair of blocks is one task.  All vectors are compared with
-all others in this way, and only sums per vector leave a task.
+bounded size.  Each block's tree is built once; bundles of trees then meet, and
+each pair of bundles is one task.  All vectors are compared with all others in
+this way, and only sums per vector leave a task.
 """
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +28,8 @@ from .components import components
 COSINE = 0.95
 BLOCK = 4096
 RADII = (1.0, 0.5, 0.25, 0.125)
+BUNDLE = 1024  # trees sent together, times the length of their vectors
+BUNDLES = 16  # at least so many bundles, if there are as many trees, so that all cores have pairs of them
 _PAIRS = 1 << 18  # node pairs looked at together
 
 
@@ -33,11 +38,12 @@ class CoverTree:
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
-        close = vectors @ vectors.T
+        rough = vectors.astype(np.float32)  # good enough to choose nodes; their radii are exact
+        close = rough @ rough.T
         count = len(vectors)
         centres = np.zeros(0, np.int64)
         self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # nodes, radius of each, parent of each
-        owners = np.zeros((0, count), np.int64)
+        above = None
         for radius in RADII:
             near = close >= 1 - radius * radius / 2
             covered = near[centres].any(axis=0) if len(centres) else np.zeros(count, bool)
@@ -47,35 +53,35 @@ class CoverTree:
                     added.append(point)
                     covered |= near[point]
             centres = np.concatenate([centres, np.array(added, np.int64)])
-            owners = np.vstack([owners, np.full(count, -1)])
-            owners[-1] = self._nearest(close, centres, owners[-2] if len(owners) > 1 else None)
-            self.levels.append(self._level(close, centres, owners))
-        owners = np.vstack([owners, np.arange(count)])
-        self.levels.append(self._level(close, np.arange(count), owners))
+            owner = self._nearest(close, centres, above)
+            self.levels.append(self._level(centres, owner, above))
+            above = owner
+        self.levels.append(self._level(np.arange(count), np.arange(count), above))
+
+    @property
+    def top(self) -> int:
+        """Where a traversal begins: the first level that halves the vectors, or else the last one above them."""
+        return next((k for k in range(len(RADII)) if 2 * len(self.levels[k][0]) <= len(self.vectors)), len(RADII) - 1)
 
     @staticmethod
     def _nearest(close: np.ndarray, centres: np.ndarray, above: np.ndarray | None) -> np.ndarray:
         """Each vector's closest centre among those that share its node one level up."""
-        found = np.empty(close.shape[0], np.int64)
-        if above is None:
-            return centres[close[:, centres].argmax(axis=1)]
-        parents = above[centres]
-        order = np.argsort(parents, kind="stable")
-        bounds = np.searchsorted(parents[order], np.arange(close.shape[0] + 1))
-        members = np.argsort(above, kind="stable")
-        ends = np.searchsorted(above[members], np.arange(close.shape[0] + 1))
-        for node in np.unique(parents):
+        count = close.shape[0]
+        found = np.zeros(count, np.int64) if above is None else above.copy()  # a node is its own first child
+        parents = found[centres]
+        order, members = np.argsort(parents, kind="stable"), np.delete(np.arange(count), centres)
+        members = members[np.argsort(found[members], kind="stable")]
+        bounds, ends = (np.searchsorted(keys, np.arange(count + 1)) for keys in (parents[order], found[members]))
+        for node in np.flatnonzero((np.diff(bounds) > (above is not None)) & (np.diff(ends) > 0)):
             own, inside = centres[order[bounds[node]:bounds[node + 1]]], members[ends[node]:ends[node + 1]]
-            found[inside] = own[close[np.ix_(inside, own)].argmax(axis=1)] if len(own) > 1 else own[0]
+            found[inside] = own[close[np.ix_(inside, own)].argmax(axis=1)]
+        found[centres] = centres
         return found
 
-    @staticmethod
-    def _level(close: np.ndarray, nodes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        own = owners[-1]
-        distance = np.sqrt(np.maximum(2 - 2 * close[np.arange(len(own)), own], 0))
-        radius = np.zeros(len(own))
-        np.maximum.at(radius, own, distance)
-        parent = owners[-2][nodes] if len(owners) > 1 else np.full(len(nodes), -1)
+    def _level(self, nodes: np.ndarray, owner: np.ndarray, above: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        radius = np.zeros(len(owner))
+        np.maximum.at(radius, owner, np.linalg.norm(self.vectors - self.vectors[owner], axis=1))
+        parent = above[nodes] if above is not None else np.full(len(nodes), -1)
         order = np.argsort(parent, kind="stable")
         return nodes[order], radius, parent[order]
 
@@ -83,6 +89,7 @@ class CoverTree:
 def close_pairs(left: CoverTree, right: CoverTree, cosine: float):
     """Yield arrays (i, j) of vectors of the two trees whose cosine is at least ``cosine``."""
     reach = np.sqrt(2 - 2 * cosine) + 1e-6
+    level = max(left.top, right.top)
 
     def descend(level: int, a: np.ndarray, b: np.ndarray):
         cos = np.einsum("ij,ij->i", left.vectors[a], right.vectors[b])
@@ -109,35 +116,52 @@ def close_pairs(left: CoverTree, right: CoverTree, cosine: float):
             yield from descend(level + 1, nodes_a[first_a[pair] + place // np.maximum(width, 1)],
                                nodes_b[first_b[pair] + place % np.maximum(width, 1)])
 
-    tops_a, tops_b = left.levels[0][0], right.levels[0][0]
-    for start in range(0, len(tops_a), 512):
-        rows = tops_a[start:start + 512]
-        cos = left.vectors[rows] @ right.vectors[tops_b].T
-        bound = left.levels[0][1][rows][:, None] + right.levels[0][1][tops_b][None, :] + reach
-        i, j = np.nonzero(2 - 2 * cos <= bound * bound)
-        yield from expand(0, rows[i], tops_b[j])
-
-
-def _compare(table: pa.Table, cosine: float) -> pa.Table:
-    """Link counts of one pair of blocks, and for each vector the first one it is connected with."""
-    low, high = table["low"][0].as_py(), table["high"][0].as_py()
-    ids, weights, block = (table[c].to_numpy() for c in ("digest", "weight", "block"))
+    # the topmost nodes in single precision, with room for its rounding; lone vectors apart, as they reach least
+    slack = 1.2e-7 * (left.vectors.shape[1] + 2)
+    for a, wide_a in _by_width(left, level):
+        for b, wide_b in _by_width(right, level):
+            least = np.float32(1 - min(wide_a + wide_b + reach, 2.0) ** 2 / 2 - slack)
+            columns = right.vectors[b].astype(np.float32).T
+            for start in range(0, len(a), 256):
+                rows = a[start:start + 256]
+                found = np.flatnonzero(left.vectors[rows].astype(np.float32) @ columns >= least)
+                for first in range(0, len(found), _PAIRS):
+                    i, j = np.divmod(found[first:first + _PAIRS], len(b))
+                    yield from descend(level, rows[i], b[j])
+
+
+def _by_width(tree: CoverTree, level: int) -> list[tuple[np.ndarray, float]]:
+    """A level's nodes without and with a radius, and the largest radius of each kind."""
+    nodes, radius, _ = tree.levels[level]
+    lone = radius[nodes] == 0
+    return [(part, radius[part].max()) for part in (nodes[lone], nodes[~lone]) if len(part)]
+
+
+def _build(table: pa.Table) -> pa.Table:
+    """The tree of one block, with the keys and weights of its vectors."""
+    ids, weights = (table[c].to_numpy() for c in ("digest", "weight"))
     vectors = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    one, other = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    if len(one) and len(other):
-        left = CoverTree(vectors[one])
-        right = left if low == high else CoverTree(vectors[other])
-        found = []
-        for i, j in close_pairs(left, right, cosine):
-            i, j = one[i], other[j]
-            if low == high:
-                i, j = i[i != j], j[i != j]
-            np.add.at(links, i, weights[j])
-            if low != high:
-                np.add.at(links, j, weights[i])
+    stored = pickle.dumps((ids, weights, CoverTree(vectors)), protocol=5)
+    return pa.table({c: table[c][:1] for c in ("length", "block", "bundles")} | {"tree": pa.array([stored], pa.binary())})
+
+
+def _links(one: tuple, other: tuple, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Link counts between two trees, and for each linked vector the first one it is connected with."""
+    same = one is other
+    ids = one[0] if same else np.concatenate([one[0], other[0]])
+    weights = one[1] if same else np.concatenate([one[1], other[1]])
+    links, label, found = np.zeros(len(ids), np.int64), np.arange(len(ids)), []
+    for i, j in close_pairs(one[2], other[2], cosine):
+        if same:
+            i, j = i[i != j], j[i != j]
+        else:
+            j = j + len(one[0])
+            np.add.at(links, j, weights[i])
+        np.add.at(links, i, weights[j])
+        if len(i):
             found.append((i, j))
-        i, j = map(np.concatenate, zip(*found)) if found else (label[:0], label[:0])
+    if found:
+        i, j = map(np.concatenate, zip(*found))
         while True:
             before = label.copy()
             np.minimum.at(label, i, before[j])
@@ -145,7 +169,18 @@ def _compare(table: pa.Table, cosine: float) -> pa.Table:
             if (label == before).all():
                 break
     told = links > 0
-    return pa.table({"digest": ids[told], "links": links[told], "first": ids[label[told]]})
+    return ids[told], links[told], ids[label[told]]
+
+
+def _compare(table: pa.Table, cosine: float) -> pa.Table:
+    """Links between the trees of two bundles, or within one."""
+    low, high = table["low"][0].as_py(), table["high"][0].as_py()
+    bundles = table["bundle"].to_pylist()
+    trees = [pickle.loads(tree.as_buffer()) for tree in table["tree"]]
+    left, right = ([tree for tree, bundle in zip(trees, bundles) if bundle == side] for side in (low, high))
+    pairs = [(a, b) for k, a in enumerate(left) for b in (left[k:] if low == high else right)]
+    found = [_links(a, b, cosine) for a, b in pairs] or [(np.zeros(0, np.int64),) * 3]
+    return pa.table(dict(zip(("digest", "links", "first"), map(np.concatenate, zip(*found)))))
 
 
 def link_embeddings(embeddings: DataFrame, cosine: float = COSINE, block: int = BLOCK) -> DataFrame:
@@ -169,15 +204,18 @@ def link_embeddings(embeddings: DataFrame, cosine: float = COSINE, block: int =
     unique = (read.where("digest is not null").groupBy("digest")
               .agg(F.count("*").alias("weight"), F.first("vector").alias("vector")).withColumn("length", F.size("vector")))
     sizes = unique.groupBy("length").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    bundles = F.least("blocks", F.greatest(F.lit(BUNDLES), F.ceil(F.col("blocks") * F.col("length") / BUNDLE))).cast("int")
     dealt = unique.join(sizes, "length").withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int"))
-    paired = (dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("length", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"),
-                      "block", "digest", "weight", "vector"))
-    # a fixed number of tasks: few rows, but much work for each
+    # fixed numbers of tasks: few rows, but much work for each
     tasks = int(embeddings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    paired = paired.repartition(tasks, "length", "low", "high")
     ship_package(embeddings.sparkSession)
-    found = reliable_checkpoint(paired.groupBy("length", "low", "high").applyInArrow(
+    trees = (dealt.withColumn("bundles", bundles).repartition(tasks, "length", "block").groupBy("length", "block")
+             .applyInArrow(_build, "length int, block int, bundles int, tree binary"))
+    paired = (trees.withColumn("bundle", F.col("block") % F.col("bundles"))
+              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("bundles") - 1)))
+              .select("length", F.least("bundle", "_other").alias("low"), F.greatest("bundle", "_other").alias("high"),
+                      "bundle", "tree"))
+    found = reliable_checkpoint(paired.repartition(tasks, "length", "low", "high").groupBy("length", "low", "high").applyInArrow(
         lambda table: _compare(table, cosine), "digest long, links long, first long"))
     parts = components(found.select(F.col("digest").alias("a"), F.col("first").alias("b")))
     links = found.groupBy("digest").agg(F.sum("links").alias("links"))
