@@ -52,3 +52,12 @@ def test_shops_near_stored_routes(spark, base):
     got = [r for r in shops_near_routes(spark, base).collect() if r["route_id"] in list(paths)[:400]]
     _same(got, want)
     assert want
+
+
+def test_path_pieces_are_never_gathered_for_a_broadcast(spark):
+    paths = spark.range(5).selectExpr("id as path_id", "array(struct(0D as lat, 0D as lon), struct(9D as lat, 9D as lon)) as path")
+    points = spark.createDataFrame([("p", 1.0, 1.0)], POINTS)
+    near = points_near_paths(paths, points, 5.0)
+    assert near.count() == 5
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

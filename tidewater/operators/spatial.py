@@ -43,8 +43,9 @@ def points_near_paths(paths: DataFrame, points: DataFrame, radius_km: float) ->
     narrower than the radius.  A point lies in one cell.  A piece of a path is
     sent to all cells it comes near: row by row, it covers the longitudes of its
     part within that row and the radius around it.  Long pieces thus reach every
-    cell they cross, and a pair meets once.  A crowded cell is an ordinary skewed
-    join key, which adaptive execution splits.
+    cell they cross, and a pair meets once.  Both sides are shuffled, as pieces in
+    their cells take far more room than the paths whose size Spark knows.  A crowded
+    cell is an ordinary skewed join key, which adaptive execution splits.
     """
     cell_km = max(radius_km, LEAST_CELL_KM)
     height = cell_km / KM_PER_DEGREE
@@ -67,6 +68,6 @@ def points_near_paths(paths: DataFrame, points: DataFrame, radius_km: float) ->
     placed = points.withColumn("cy", F.floor(F.col("lat") / height)) \
         .withColumn("cx", F.floor(F.col("lon") / _cell_width(F.col("cy"), height, cell_km)))
     distance = _distance_km(F.col("lat"), F.col("lon"), a, b).alias("distance_km")
-    return (near.join(placed, ["cy", "cx"]).select("path_id", "point_id", distance)
+    return (near.hint("merge").join(placed, ["cy", "cx"]).select("path_id", "point_id", distance)
             .where(F.col("distance_km") <= radius_km)
             .groupBy("path_id", "point_id").agg(F.min("distance_km").alias("distance_km")))
