@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TILE = 256.0
+POLYLINE_BYTES = 1 << 18  # text decoded together
 
 
 def mercator_x(lng: Column, zoom: Column) -> Column:
@@ -49,6 +53,62 @@ def decode_polyline(encoded: str | None, precision: int = 5) -> list[tuple[float
     return coords
 
 
+def decode_polylines(encoded: pa.Array) -> pa.Array:
+    """Decode a column of polylines into lists of (lat, lon) structs, NULL where one is cut short.
+
+    Texts are decoded together, a few MB at a time, without an object for every vertex.
+    """
+    lengths = pc.fill_null(pc.binary_length(encoded), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(lengths) // POLYLINE_BYTES)) + 1), len(encoded)]
+    return pa.concat_arrays([_decode_slice(encoded.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])])
+
+
+def _decode_slice(encoded: pa.Array) -> pa.Array:
+    path = pa.list_(pa.struct([("lat", pa.float64()), ("lon", pa.float64())]))
+    texts = encoded.cast(pa.binary()).to_pylist()
+    sizes = np.array([len(t or b"") for t in texts], np.int64)
+    row = np.repeat(np.arange(len(texts)), sizes)
+    chars = np.frombuffer(b"".join(t or b"" for t in texts), np.uint8).astype(np.int64) - 63
+    ends = np.flatnonzero(chars < 32)  # of numbers
+    digits = np.diff(ends, prepend=-1)
+    # one by one: missing texts, other characters, very long numbers, and texts without whole pairs of numbers
+    single = np.array([t is None for t in texts], bool)
+    single[row[(chars < 0) | (chars > 63)]] = True
+    single[row[ends[digits > 7]]] = True
+    filled = np.flatnonzero(sizes)
+    single[filled[chars[np.cumsum(sizes)[filled] - 1] >= 32]] = True
+    single |= np.bincount(row[ends], minlength=len(texts)) % 2 == 1
+
+    together = ~single[row]
+    chars, row = chars[together], row[together]
+    ends = np.flatnonzero(chars < 32)
+    digits = np.diff(ends, prepend=-1)
+    starts = ends - digits + 1
+    places = np.arange(len(chars)) - np.repeat(starts, digits)
+    values = np.add.reduceat((chars & 31) << (5 * places), starts) if len(starts) else starts
+    steps = np.where(values & 1, ~(values >> 1), values >> 1).reshape(-1, 2)
+    counts = np.bincount(row[ends], minlength=len(texts))[~single] // 2
+    offsets = np.concatenate([[0], np.cumsum(counts)])
+    sums = np.concatenate([np.zeros((1, 2), np.int64), np.cumsum(steps, axis=0)])
+    places = (sums[1:] - np.repeat(sums[offsets[:-1]], counts, axis=0)) / 1e5
+    points = pa.StructArray.from_arrays([np.ascontiguousarray(c) for c in places.T], fields=list(path.value_type))
+    decoded = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), points).cast(path)
+    if not single.any():
+        return decoded
+    others = pa.array([_decode_or_none(encoded[int(i)].as_py()) for i in np.flatnonzero(single)], path)
+    order = np.empty(len(texts), np.int64)
+    order[np.concatenate([np.flatnonzero(~single), np.flatnonzero(single)])] = np.arange(len(texts))
+    return pa.concat_arrays([decoded, others]).take(pa.array(order))
+
+
+def _decode_or_none(encoded: str | None) -> list[dict[str, float]] | None:
+    try:
+        points = decode_polyline(encoded)
+    except ValueError:
+        return None
+    return points and [{"lat": lat, "lon": lon} for lat, lon in points]
+
+
 def encode_polyline(points: list[tuple[float, float]], precision: int = 5) -> str:
     """Encode (lat, lon) pairs; the inverse of :func:`decode_polyline`."""
     factor = 10 ** precision

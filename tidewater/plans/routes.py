@@ -1,17 +1,15 @@
 """Stored route responses: decoded vertices, swapped paths and summary statistics."""
 
-from __future__ import annotations
-
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.geo import decode_polyline
-from tidewater.functions.vectorized import vectorized
+from tidewater.functions.geo import decode_polylines
 from tidewater.operators import records
 from tidewater.operators.spatial import points_near_paths
 from tidewater.plans.shops import shop_points
-from tidewater.session import reliable_checkpoint, work_path
+from tidewater.session import reliable_checkpoint, ship_package, work_path
 from tidewater.sources.tables import read_table, table_path
 
 ROUTE_BODY = T.StructType([
@@ -36,24 +34,17 @@ def parsed_routes(spark: SparkSession, base: str) -> DataFrame:
     return rr.withColumn("doc", doc).withColumn("problem", problem)
 
 
-def _decode_series(col):
-    import pandas as pd
-    out = []
-    for g in col:
-        try:
-            pts = decode_polyline(g)
-            out.append(None if pts is None else [{"lat": a, "lon": b} for a, b in pts])
-        except ValueError:
-            out.append(None)
-    return pd.Series(out)
+def _decode(encoded: pa.Array) -> pa.Array:
+    return decode_polylines(encoded)
 
 
 def decoded_paths(spark: SparkSession, base: str) -> DataFrame:
     """(route_id, path, problem): the first route's geometry decoded, in Arrow batches."""
+    ship_package(spark)
     routes = parsed_routes(spark, base)
     geometry = F.get(F.col("doc.routes"), 0)["geometry"]
     with_path = routes.withColumn("path", F.when(F.col("problem").isNull() & geometry.isNotNull(),
-                                                 vectorized(_decode_series, PATH_TYPE)(geometry)))
+                                                 F.arrow_udf(_decode, PATH_TYPE)(geometry)))
     problem = F.coalesce(F.col("problem"), F.when(geometry.isNull(), F.lit("no geometry")),
                          F.when(F.col("path").isNull(), F.lit("undecodable geometry")),
                          F.when(F.size(F.col("path")) == 0, F.lit("empty geometry")))
