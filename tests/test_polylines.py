@@ -1,9 +1,11 @@
+import json
 import random
 import tracemalloc
 
 import pyarrow as pa
 
 from tidewater.functions.geo import decode_polyline, decode_polylines, encode_polyline
+from tidewater.plans.routes import route_failures
 
 
 def _one_by_one(text):
@@ -32,3 +34,13 @@ def test_decoding_makes_no_object_for_every_vertex():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 100e6
+
+
+def test_failures_name_damaged_geometries(spark, tmp_path):
+    # made-up route bodies
+    good, cut, empty = encode_polyline([(1.0, 2.0), (1.5, 2.5)]), "_p~iF", ""
+    bodies = [json.dumps({"routes": [{"geometry": g}]}) for g in (good, cut, empty, None)] + ["{", '{"error": "x"}', '{"routes": []}']
+    rows = spark.createDataFrame(list(enumerate(bodies)), "route_id long, body string")
+    rows.write.parquet(f"{tmp_path}/route_responses.parquet")
+    assert dict(map(tuple, route_failures(spark, str(tmp_path)).collect())) == {
+        1: "undecodable geometry", 2: "empty geometry", 3: "no geometry", 4: "malformed json", 5: "error response", 6: "no routes"}
