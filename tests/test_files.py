@@ -51,3 +51,12 @@ def test_utc_date_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got.d == dt.date(2026, 3, 1) and got.local == dt.date(2026, 3, 2)
+
+
+def test_many_small_files_make_few_tasks(spark, tmp_path):
+    for i in range(300):
+        (tmp_path / f"{i}.{('txt', 'md', 'bin')[i % 3]}").write_text("x" if i else "")
+    found = binary_scan(spark, str(tmp_path), "*.txt", "*.md")
+    assert found.count() == 200 and found.where("length = 0").count() == 1
+    (tmp_path / "0.txt").write_text("x")
+    assert binary_scan(spark, str(tmp_path)).rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
