@@ -9,7 +9,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import ml
+from tidewater.operators import forest, ml
 from tidewater.operators.stats import describe_columns, padded_bounds as _padded_bounds
 from tidewater.session import literal_rows, spread, work_path
 from tidewater.sources.tables import read_table, table_path
@@ -319,20 +319,18 @@ def forest_grid_search(spark: SparkSession, base: str, folds: int = 3, seed: int
     One row per (num_trees, max_depth) with the mean fold accuracy and its
     rank; rank 1 is the chosen setting.
     """
-    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
     fl = spread(read_table(spark, base, "flower_measurements"))
-    pipeline, _ = _forest_pipeline(seed=seed)
-    forest = pipeline.getStages()[-1]
-    grid = (ParamGridBuilder().addGrid(forest.numTrees, [10, 50, 100])
-            .addGrid(forest.maxDepth, [3, 30]).build())
-    evaluator = MulticlassClassificationEvaluator(labelCol="label_idx", predictionCol="prediction",
-                                                  metricName="accuracy")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, seed=seed, parallelism=4)
-    fitted = cv.fit(fl)
-    rows = [(int(p[forest.numTrees]), int(p[forest.maxDepth]), float(m))
-            for p, m in zip(grid, fitted.avgMetrics)]
+    fold = F.pmod(F.xxhash64(F.lit(seed), "flower_id"), F.lit(folds))
+    rows = []
+    for num_trees in (10, 50, 100):
+        for max_depth in (3, 30):
+            shares = []
+            for k in range(folds):
+                trained = forest.fit_forest(fl.filter(fold != k), "flower_id", FLOWER_FEATURES, "species",
+                                            num_trees, max_depth, seed)
+                held_out = forest.predict(fl.filter(fold == k), trained, "predicted")
+                shares.append(held_out.agg(F.avg((F.col("species") == F.col("predicted")).cast("double"))).first()[0])
+            rows.append((num_trees, max_depth, sum(shares) / folds))
     rows.sort(key=lambda r: (-r[2], r[0], r[1]))
     return literal_rows(spark, [(i + 1, *r) for i, r in enumerate(rows)],
                                  "rank int, num_trees int, max_depth int, mean_accuracy double")
