@@ -253,38 +253,19 @@ def one_hot_encode(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- random forest -------------------------------------------------------
 
-def _forest_pipeline(num_trees: int = 100, max_depth: int = 30, seed: int = 77, max_bins: int = 128):
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import RandomForestClassifier
-    from pyspark.ml.feature import StringIndexer, VectorAssembler
-    indexer = StringIndexer(inputCol="species", outputCol="label_idx", stringOrderType="alphabetAsc")
-    assembler = VectorAssembler(inputCols=FLOWER_FEATURES, outputCol="vec")
-    forest = RandomForestClassifier(featuresCol="vec", labelCol="label_idx", numTrees=num_trees,
-                                    impurity="gini", featureSubsetStrategy="sqrt", maxDepth=max_depth,
-                                    bootstrap=True, subsamplingRate=1.0, minInstancesPerNode=1,
-                                    maxBins=max_bins, seed=seed,
-                                    # deep trees: gather more nodes per pass and keep node ids cached
-                                    maxMemoryInMB=2048, cacheNodeIds=True)
-    return Pipeline(stages=[indexer, assembler, forest]), indexer
-
-
 def flower_forest_evaluation(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """100-tree forest on the training four fifths; predicted species for the held-out fifth.
 
-    The fitted pipeline is saved for reuse and the test accuracy is stored.
+    The fitted forest is saved for reuse and the test accuracy is stored.
     """
-    from pyspark.ml.feature import IndexToString
     out = out or work_path(spark, "flower_forest_evaluation", table_path(base, "flower_measurements"))
     fl = read_table(spark, base, "flower_measurements")
     flagged = ml.assign_test_set(fl, "flower_id", 0.2, 77)
-    # every tree level aggregates over the training rows: give it all cores
+    # every tree draws from all training rows: give that all cores
     train, test = spread(flagged.filter(~F.col("is_test"))), flagged.filter(F.col("is_test"))
-    pipeline, _ = _forest_pipeline()
-    model = pipeline.fit(train)
-    model.write().overwrite().save(f"{out}/model")
-    labels = model.stages[0].labelsArray[0]
-    to_species = IndexToString(inputCol="prediction", outputCol="predicted_species", labels=list(labels))
-    pred = to_species.transform(model.transform(test)).select("flower_id", "species", "predicted_species")
+    trained = forest.fit_forest(train, "flower_id", FLOWER_FEATURES, "species")
+    forest.save_forest(spark, trained, f"{out}/forest")
+    pred = forest.predict(spread(test), trained, "predicted_species").select("flower_id", "species", "predicted_species")
     pred.write.mode("overwrite").parquet(f"{out}/predictions")
     stored = spark.read.parquet(f"{out}/predictions")
     ml.accuracy(stored, "species", "predicted_species").write.mode("overwrite").parquet(f"{out}/accuracy")
@@ -298,19 +279,16 @@ def flower_species_scoring(spark: SparkSession, base: str, saved: str | None = N
     runs first if there is none yet.
     """
     from pyspark.errors import AnalysisException
-    from pyspark.ml import PipelineModel
-    from pyspark.ml.feature import IndexToString
     saved = saved or work_path(spark, "flower_forest_evaluation", table_path(base, "flower_measurements"))
     try:
-        spark.read.text(f"{saved}/model/metadata")
+        trained = forest.load_forest(spark, f"{saved}/forest")
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         flower_forest_evaluation(spark, base, saved)
-    species, *scoring = PipelineModel.load(f"{saved}/model").stages
+        trained = forest.load_forest(spark, f"{saved}/forest")
     flowers = read_table(spark, base, "flower_measurements").select("flower_id", *FLOWER_FEATURES)
-    named = IndexToString(inputCol="prediction", outputCol="predicted_species", labels=list(species.labelsArray[0]))
-    return named.transform(PipelineModel(scoring).transform(flowers)).select("flower_id", "predicted_species")
+    return forest.predict(spread(flowers), trained, "predicted_species").select("flower_id", "predicted_species")
 
 
 def forest_grid_search(spark: SparkSession, base: str, folds: int = 3, seed: int = 77) -> DataFrame:
