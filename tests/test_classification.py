@@ -114,3 +114,12 @@ def test_saved_forest_scores_every_flower(spark, small_base, tmp_path):
     assert len(scored) == len(flowers)
     assert sum(scored[r["flower_id"]] == r["species"] for r in flowers) > 0.85 * len(flowers)
     assert rows_of(c.flower_species_scoring(spark, small_base, saved)) == sorted(scored.items(), key=repr)
+
+
+def test_scoring_leaves_the_saved_forest_as_it_is(spark, small_base, tmp_path):
+    saved, unlabelled = str(tmp_path / "forest"), str(tmp_path)
+    c.flower_forest_evaluation(spark, small_base, saved)
+    c.read_table(spark, small_base, "flower_measurements").drop("species").write.parquet(f"{unlabelled}/flower_measurements.parquet")
+    before = sorted(p.stat().st_mtime_ns for p in tmp_path.glob("forest/**/*"))
+    assert rows_of(c.flower_species_scoring(spark, unlabelled, saved)) == rows_of(c.flower_species_scoring(spark, small_base, saved))
+    assert before == sorted(p.stat().st_mtime_ns for p in tmp_path.glob("forest/**/*"))
