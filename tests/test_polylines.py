@@ -4,7 +4,7 @@ import tracemalloc
 
 import pyarrow as pa
 
-from tidewater.functions.geo import decode_polyline, decode_polylines, encode_polyline
+from tidewater.functions.geo import decode_polyline, decode_polylines, encode_polyline, polyline_problem
 from tidewater.plans.routes import route_failures
 
 
@@ -44,3 +44,15 @@ def test_failures_name_damaged_geometries(spark, tmp_path):
     rows.write.parquet(f"{tmp_path}/route_responses.parquet")
     assert dict(map(tuple, route_failures(spark, str(tmp_path)).collect())) == {
         1: "undecodable geometry", 2: "empty geometry", 3: "no geometry", 4: "malformed json", 5: "error response", 6: "no routes"}
+
+
+def test_problems_are_told_without_decoding(spark, tmp_path):
+    whole = encode_polyline([(35.1, -139.2), (-35.2, 139.3)])
+    # made-up damage: cut texts, an odd count of numbers, other characters, a line break at the end
+    texts = [None, "", "_", "_p~iF", whole, whole[:-1], "é?", "??é", "!!", whole + " ", whole + "\n", whole + "^\n", "~" * 20 + "??"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    for r in rows.select("i", polyline_problem(rows.text).alias("problem")).collect():
+        assert (r["problem"] is None) == bool(_one_by_one(texts[r["i"]])), texts[r["i"]]
+    spark.createDataFrame([(1, "{}")], "route_id long, body string").write.parquet(f"{tmp_path}/route_responses.parquet")
+    plan = route_failures(spark, str(tmp_path))._jdf.queryExecution().toString()
+    assert "ArrowEvalPython" not in plan.split("== Physical Plan ==")[1]

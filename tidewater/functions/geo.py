@@ -26,6 +26,17 @@ def mercator_y(lat: Column, zoom: Column) -> Column:
     return (F.lit(1.0) - merc / F.lit(math.pi)) / F.lit(2.0) * F.lit(TILE) * F.pow(F.lit(2.0), zoom)
 
 
+def polyline_problem(encoded: Column) -> Column:
+    """Why an encoded polyline has no vertices (NULL: it has), told without decoding it.
+
+    Characters up to ``^`` end a number; a whole polyline ends with one and has an even count of them.
+    """
+    ends = F.length(F.regexp_replace(encoded, r"[^\x00-\x5E]+", ""))
+    whole = F.regexp_like(F.right(encoded, F.lit(1)), F.lit(r"[\x00-\x5E]")) & (ends % 2 == 0)
+    return F.when(encoded.isNull(), F.lit("no geometry")).when(encoded == "", F.lit("empty geometry")) \
+        .when(~whole, F.lit("undecodable geometry"))
+
+
 def decode_polyline(encoded: str | None, precision: int = 5) -> list[tuple[float, float]] | None:
     """Decode an encoded polyline (latitude first) into (lat, lon) pairs."""
     if encoded is None:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.geo import decode_polylines
+from tidewater.functions.geo import decode_polylines, polyline_problem
 from tidewater.operators import records
 from tidewater.operators.spatial import points_near_paths
 from tidewater.plans.shops import shop_points
@@ -43,12 +43,10 @@ def decoded_paths(spark: SparkSession, base: str) -> DataFrame:
     ship_package(spark)
     routes = parsed_routes(spark, base)
     geometry = F.get(F.col("doc.routes"), 0)["geometry"]
-    with_path = routes.withColumn("path", F.when(F.col("problem").isNull() & geometry.isNotNull(),
-                                                 F.arrow_udf(_decode, PATH_TYPE)(geometry)))
-    problem = F.coalesce(F.col("problem"), F.when(geometry.isNull(), F.lit("no geometry")),
-                         F.when(F.col("path").isNull(), F.lit("undecodable geometry")),
-                         F.when(F.size(F.col("path")) == 0, F.lit("empty geometry")))
-    return with_path.select("route_id", "path", problem.alias("problem"))
+    problem = F.coalesce(F.col("problem"), polyline_problem(geometry))
+    with_path = routes.withColumn("problem", problem).withColumn(
+        "path", F.when(F.col("problem").isNull(), F.arrow_udf(_decode, PATH_TYPE)(geometry)))
+    return with_path.select("route_id", "path", "problem")
 
 
 def route_vertex_extract(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
