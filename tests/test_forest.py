@@ -41,6 +41,18 @@ def test_nodes_of_any_size_are_split_alike(rings, node_rows):
     assert all((t == u).all() for t, u in zip(fitted.trees, again.trees))
 
 
+def test_the_steps_before_training_run_once(spark, rings):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    forest.fit_forest(rings.mapInArrow(counted, rings.schema), "id", ["a", "b"], "label", num_trees=3, node_rows=1000)
+    assert seen.value == rings.count()
+
+
 def test_depth_limit_holds_across_both_kinds_of_nodes(rings):
     for node_rows in (forest.NODE_ROWS, 1000):
         fitted = forest.fit_forest(rings, "id", ["a", "b"], "label", num_trees=3, max_depth=3, node_rows=node_rows)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import ship_package
+from tidewater.session import reliable_checkpoint, ship_package
 
 NODE_ROWS = 1 << 21  # sampled rows of a node that one task may take
 _CELLS = 1 << 20     # counts held at once while a task splits nodes
@@ -61,13 +61,18 @@ def bin_cuts(df: DataFrame, feature: str, max_bins: int) -> tuple[float, ...]:
     return tuple(sorted(set(known.agg(F.percentile_approx("v", shares, 100 * max_bins)).first()[0])))
 
 
-def _times_drawn(keys: np.ndarray, seed: int, tree: int) -> np.ndarray:
-    """How often each row is in the tree's sample."""
-    start = np.random.default_rng([seed, tree]).integers(1 << 63, dtype=np.uint64)
+def _start(seed: int, tree: int) -> np.uint64:
+    return np.random.default_rng([seed, tree]).integers(1 << 63, dtype=np.uint64)
+
+
+def _draw(keys: np.ndarray, start: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the rows in a tree's sample, and how often each of them counts."""
     h = keys.view(np.uint64) ^ start
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):  # mixes all bits of the key
         h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
-    return np.searchsorted(_TIMES, (h >> np.uint64(11)) / 2.0 ** 53, side="right")
+    share = (h >> np.uint64(11)) / 2.0 ** 53
+    drawn = np.flatnonzero(share >= _TIMES[0])
+    return drawn, np.searchsorted(_TIMES, share.take(drawn), side="right")
 
 
 def _values(x: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -75,13 +80,27 @@ def _values(x: np.ndarray, features: np.ndarray) -> np.ndarray:
     return x.ravel().take(np.arange(0, x.size, x.shape[1]) + features)
 
 
-def _leaf_of(tree: np.ndarray, x: np.ndarray) -> np.ndarray:
-    at, live = np.zeros(len(x), np.int32), np.arange(len(x))
+def _paths(tree: np.ndarray) -> np.ndarray:
+    """Each node as one number, so that a row's way down reads one value per level.
+
+    Child, cut and feature of an inner node; for leaves -1, -2 and so on.
+    """
+    inner = tree["feature"] >= 0
+    step = (tree["child"].astype(np.int64) << 32) | (tree["cut"].astype(np.int64) << 16) | tree["feature"]
+    return np.where(inner, step, -np.cumsum(~inner))
+
+
+def _leaf_of(paths: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The node where each row's way down ends."""
+    at = np.zeros(len(x), np.int64)
+    live, here, values = np.arange(len(x)), at, x.ravel()
     while len(live):
-        nodes = tree[at[live]]
-        inner = nodes["feature"] >= 0
-        live, nodes = live[inner], nodes[inner]
-        at[live] = nodes["child"] + (x[live, nodes["feature"]] > nodes["cut"])
+        step = paths.take(here)
+        inner = np.flatnonzero(step >= 0)
+        if len(inner) < len(live):
+            at[live] = here
+            live, step = live.take(inner), step.take(inner)
+        here = (step >> 32) + (values.take(live * x.shape[1] + (step & 0xFFFF)) > ((step >> 16) & 0xFFFF))
     return at
 
 
@@ -138,22 +157,24 @@ def fit_forest(df: DataFrame, key: str, features: list[str], label: str, num_tre
                max_depth: int | None = None, seed: int = 77, max_bins: int = 128, node_rows: int = NODE_ROWS) -> Forest:
     """Fit ``num_trees`` trees on the labelled rows of ``df``, trying the square root of the features at every node."""
     ship_package(df.sparkSession)
-    df = df.where(F.col(label).isNotNull())
+    # every level of large nodes reads all rows again: keep them, not the steps that lead to them
+    df = reliable_checkpoint(df.where(F.col(label).isNotNull()).select(
+        F.xxhash64(key).alias("_key"), *[F.col(f).cast("double").alias(f) for f in features], label))
     sizes = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
     labels = sorted(sizes)
     forest = Forest(tuple(features), tuple(labels), tuple(bin_cuts(df, f, max_bins) for f in features))
-    rows = df.select(F.xxhash64(key).alias("key"), *[F.col(f).cast("double") for f in features],
-                     (F.array_position(F.lit(labels), F.col(label)) - 1).cast("int").alias("y"))
+    rows = df.select("_key", *features, (F.array_position(F.lit(labels), F.col(label)) - 1).cast("int").alias("y"))
     tried = math.ceil(math.sqrt(len(features)))
     tops, open_nodes = _grow_tops(forest, rows, sum(sizes.values()), num_trees, max_depth, tried, seed, node_rows)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tree, leaf, x, y, times in _samples(forest, batches, tops, seed):
-            packed = np.column_stack([x, y.astype(x.dtype), times.astype(x.dtype)])
-            nodes = np.unique(leaf)
+            order = np.argsort(leaf.astype(np.int32), kind="stable")
+            packed = np.column_stack([x, y.astype(x.dtype), times.astype(x.dtype)]).take(order, axis=0)
+            nodes, first = np.unique(leaf.take(order), return_index=True)
             yield pa.RecordBatch.from_pydict({
                 "tree": pa.array([tree] * len(nodes), pa.int32()), "node": pa.array(nodes, pa.int32()),
-                "rows": pa.array([packed[leaf == n].tobytes() for n in nodes], pa.binary())})
+                "rows": pa.array([part.tobytes() for part in np.split(packed, first[1:])], pa.binary())})
 
     def branch(group: pa.Table) -> pa.Table:
         tree, node = group["tree"][0].as_py(), group["node"][0].as_py()
@@ -178,14 +199,15 @@ def fit_forest(df: DataFrame, key: str, features: list[str], label: str, num_tre
 
 def _samples(forest: Forest, batches, tops: list[np.ndarray], seed: int):
     """Per batch and tree: the rows in its sample, how often, and the node of ``tops`` where each one is."""
+    trees = [(tree, _start(seed, tree), _paths(top)) for tree, top in enumerate(tops)]
     for batch in batches:
         keys, *columns, y = batch.columns
         x, y, keys = forest.binned(columns), y.to_numpy(), keys.to_numpy()
-        for tree, top in enumerate(tops):
-            times = _times_drawn(keys, seed, tree)
-            drawn = times > 0
-            if drawn.any():
-                yield tree, _leaf_of(top, x[drawn]), x[drawn], y[drawn], times[drawn]
+        for tree, start, paths in trees:
+            drawn, times = _draw(keys, start)
+            if len(drawn):
+                sample = x.take(drawn, axis=0)
+                yield tree, _leaf_of(paths, sample), sample, y.take(drawn), times
 
 
 def _grow_tops(forest: Forest, rows: DataFrame, n: int, num_trees: int, max_depth: int | None, tried: int, seed: int,
@@ -203,17 +225,22 @@ def _grow_tops(forest: Forest, rows: DataFrame, n: int, num_trees: int, max_dept
 
     while large:
         def count(batches: Iterator[pa.RecordBatch], tops=tops, large=large) -> Iterator[pa.RecordBatch]:
-            found: dict[tuple[int, int], np.ndarray] = {}
+            nodes = [[node for node in range(len(top)) if (tree, node) in large] for tree, top in enumerate(tops)]
+            places = [np.full(len(top), -1) for top in tops]
+            for place, among in zip(places, nodes):
+                place[among] = np.arange(len(among))
+            found = [np.zeros((len(among), width, bins * classes), np.int64) for among in nodes]
             for tree, leaf, x, y, times in _samples(forest, batches, tops, seed):
-                for node in np.unique(leaf):
-                    if (tree, node) in large:
-                        here = leaf == node
-                        cell = (np.arange(width) * bins + x[here]) * classes + y[here, None]
-                        counts = np.bincount(cell.ravel(), np.repeat(times[here], width), width * bins * classes)
-                        found[tree, int(node)] = found.get((tree, int(node)), 0) + counts
-            for (tree, node), counts in found.items():
-                yield pa.RecordBatch.from_pydict({"tree": pa.array([tree], pa.int32()), "node": pa.array([node], pa.int32()),
-                                                  "counts": pa.array([counts.astype(np.int64).tobytes()], pa.binary())})
+                place = places[tree].take(leaf)
+                here = np.flatnonzero(place >= 0)
+                place, x, y, times = place.take(here), x.take(here, axis=0), y.take(here), times.take(here)
+                for f in range(width):
+                    cell = (place * width + f) * (bins * classes) + x[:, f] * np.int64(classes) + y
+                    found[tree] += np.bincount(cell, times, found[tree].size).astype(np.int64).reshape(found[tree].shape)
+            for tree, among in enumerate(nodes):
+                yield pa.RecordBatch.from_pydict({
+                    "tree": pa.array([tree] * len(among), pa.int32()), "node": pa.array(among, pa.int32()),
+                    "counts": pa.array([counts.tobytes() for counts in found[tree]], pa.binary())})
 
         def choose(group: pa.Table) -> pa.Table:
             tree, node = group["tree"][0].as_py(), group["node"][0].as_py()
@@ -248,12 +275,14 @@ def _grow_tops(forest: Forest, rows: DataFrame, n: int, num_trees: int, max_dept
 def predict(df: DataFrame, forest: Forest, out: str) -> DataFrame:
     """Add the label that most of the trees' votes go to; a tree's vote is split like the sampled rows of the leaf."""
     ship_package(df.sparkSession)
-    shared = df.sparkSession.sparkContext.broadcast(forest)
+    model = replace(forest, trees=())
+    shared = df.sparkSession.sparkContext.broadcast([(_paths(t), t["votes"][t["feature"] < 0]) for t in forest.trees])
 
     def vote(*columns: pa.Array) -> pa.Array:
-        model = shared.value
         x = model.binned(columns)
-        votes = sum(tree["votes"][_leaf_of(tree, x)].astype(float) for tree in model.trees)
+        votes = np.zeros((len(x), len(model.labels)))
+        for paths, leaves in shared.value:
+            votes += leaves.take(-1 - paths.take(_leaf_of(paths, x)), axis=0)
         return pa.array(model.labels, pa.string()).take(pa.array(votes.argmax(axis=1)))
 
     return df.withColumn(out, F.arrow_udf(vote, "string")(*[F.col(f).cast("double") for f in forest.features]))
