@@ -18,6 +18,15 @@ def test_written_files_scan_back(spark, tmp_path):
     assert sizes == {"a.txt": 10, "b.txt": 9, "c.txt": 0}
 
 
+def test_unfinished_files_never_stay_in_the_folder(spark, tmp_path):
+    (tmp_path / "taken" / "inside").mkdir(parents=True)  # a file cannot replace this folder
+    df = spark.createDataFrame([("taken", "x"), ("free", "y")], "name string, data string")
+    errors = {r["name"]: r["error"] for r in write_files(df, str(tmp_path), "name", "data").collect()}
+    assert errors["taken"] and errors["free"] is None
+    assert sorted(os.listdir(tmp_path)) == ["free", "taken"]
+    assert (tmp_path / "free").read_text() == "y"
+
+
 def test_bulk_write_batches_every_row(spark, tmp_path):
     target = str(tmp_path / "sink")
     os.makedirs(target)
